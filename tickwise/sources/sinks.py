@@ -24,3 +24,19 @@ def write_feature_history(spark: SparkSession, features: DataFrame, out: str | N
     rows = features.withColumn("computed_date", utc_date(F.col("computed_at")))
     overwrite_partitions(rows, path, "computed_date")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def list_versions(spark: SparkSession, store: str) -> list[int]:
+    """Version numbers of ``store/version=N`` folders, ascending."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[len("version="):].isdigit():
+            out.append(int(name[len("version="):]))
+    return sorted(out)
