@@ -144,3 +144,9 @@ SELECT arrival_seq, symbol, ts AS tick_time, make_timestamp(mu) AS effective_tim
        count(*) FILTER (WHERE age <= 60000000) AS count_1m
 FROM pairs GROUP BY arrival_seq, symbol, ts, mu
 """
+
+
+def emit_throttle(spark: SparkSession, folder: str, interval_s: float = 0.5) -> DataFrame:
+    """Ticks that emit a feature row: at most one per symbol per half second of effective time."""
+    from tickwise.operators.throttle import emitting_ticks
+    return emitting_ticks(_ticks(spark, folder).select("arrival_seq", "symbol", "ts"), interval_s)

@@ -149,3 +149,44 @@ FROM c WHERE route IS NOT NULL
 GROUP BY client_ip, route, minute_start
 HAVING count(*) > CASE route WHEN 'predict' THEN 100 ELSE 300 END
 """
+
+
+def service_metrics(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One metrics snapshot in exposition form: ``metric, labels, value``.
+
+    - ``predictions_total{symbol,prediction}``: distinct logged predictions
+    - ``prediction_latency_seconds_bucket{le}``, ``_sum``, ``_count``
+    - ``http_requests_total{method,path,status}``: API calls
+    - ``feature_age_seconds{symbol}``: age at ``as_of`` of each symbol's latest feature row
+    - ``drift_share``: share of drifted model features in the drift check at ``as_of``
+    """
+    from tickwise.plans.drift import summary_at
+    t = Tables(spark, folder)
+    m = F.create_map
+    preds = metrics.prediction_counts(t.prediction_log).select(
+        F.lit("predictions_total").alias("metric"),
+        m(F.lit("symbol"), F.col("symbol"), F.lit("prediction"), F.col("prediction")).alias("labels"),
+        F.col("predictions").cast("double").alias("value"))
+    hist = metrics.latency_histogram(t.prediction_log)
+    buckets = hist.select(F.lit("prediction_latency_seconds_bucket").alias("metric"),
+                          m(F.lit("le"), F.when(F.col("le") == float("inf"), F.lit("+Inf"))
+                            .otherwise(F.col("le").cast("string"))).alias("labels"),
+                          F.col("cumulative").cast("double").alias("value"))
+    totals = hist.limit(1).select(F.explode(F.array(
+        F.struct(F.lit("prediction_latency_seconds_sum").alias("metric"), F.col("sum_s").alias("value")),
+        F.struct(F.lit("prediction_latency_seconds_count").alias("metric"),
+                 F.col("total").cast("double").alias("value")))).alias("r")).select(
+        "r.metric", F.create_map().cast("map<string,string>").alias("labels"), "r.value")
+    calls = metrics.request_counts(t.api_calls).select(
+        F.lit("http_requests_total").alias("metric"),
+        m(F.lit("method"), F.col("method"), F.lit("path"), F.col("path"), F.lit("status"),
+          F.col("status").cast("string")).alias("labels"),
+        F.col("calls").cast("double").alias("value"))
+    ages = store.freshness(t.instruments, t.feature_log, as_of).where(F.col("age_s").isNotNull()).select(
+        F.lit("feature_age_seconds").alias("metric"), m(F.lit("symbol"), F.col("symbol")).alias("labels"),
+        F.col("age_s").alias("value"))
+    drift_share = summary_at(spark, folder, as_of).select(
+        F.lit("drift_share").alias("metric"), F.create_map().cast("map<string,string>").alias("labels"),
+        F.col("drift_score").alias("value"))
+    return preds.unionByName(buckets).unionByName(totals).unionByName(calls).unionByName(ages) \
+        .unionByName(drift_share)
