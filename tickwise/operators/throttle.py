@@ -103,7 +103,7 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
         raise ValueError("segments must be longer than the throttle interval")
     distinct = _distinct_values(ticks, plan, segment_rows, min_segment_s).checkpoint()
 
-    def transfer(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def transfer(key, pdf):
         v = np.sort(pdf["mu"].to_numpy(dtype=np.int64))
         rows = _transfer(v, interval)
         return pd.DataFrame({"symbol": key[0], "seg": key[1],
@@ -113,7 +113,7 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
     table = distinct.groupBy("symbol", "seg").applyInPandas(
         transfer, "symbol string, seg long, lo long, hi long, last long")
 
-    def fold(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fold(key, pdf):
         pdf = pdf.sort_values(["seg", "hi"])
         out_seg, out_thr = [], []
         last_emit = None
@@ -130,7 +130,7 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
 
     incoming = table.groupBy("symbol").applyInPandas(fold, "symbol string, seg long, thr long")
 
-    def emit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def emit(key, pdf):
         pdf = pdf.sort_values("mu")
         v = pdf["mu"].to_numpy(dtype=np.int64)
         thr = int(pdf["thr"].iloc[0])
