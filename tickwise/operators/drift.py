@@ -45,7 +45,8 @@ FEW_VALUES = 5                   # distinct baseline values at or below: frequen
 PSI_BINS = 10
 PSI_ALERT = 0.2
 PSI_FLOOR = 0.0001
-CDF_BUCKETS = 1024
+CDF_BUCKETS = 4096
+CDF_BUCKET_VALUES = 200_000
 US = 1_000_000
 
 
@@ -78,27 +79,36 @@ def side_rows_hourly(history: DataFrame, first: datetime, last: datetime,
     """Rows of both sides for every full hour ``as_of`` in ``[first, last]``.
 
     A row at time t is current for hours in ``[t, t+1h]`` and baseline for
-    hours in ``(t+24h, t+48h]``, so it is exploded to at most 26 instants.
+    hours in ``(t+24h, t+48h]``, so it is exploded to at most 26 instants
+    (plain arithmetic over a generated offset, so it stays in generated code).
     """
     hour = 3600 * US
     tu = F.unix_micros("computed_at")
     lo_us, hi_us = int(first.timestamp() * US), int(last.timestamp() * US)
-    cur_first = F.ceil(tu / F.lit(hour)) * hour
-    cur_last = F.floor((tu + hour) / F.lit(hour)) * hour
-    base_first = F.floor((tu + 24 * hour) / F.lit(hour)) * hour + hour
-    base_last = F.floor((tu + 48 * hour) / F.lit(hour)) * hour
 
-    def hours(a: Column, b: Column, side: str) -> Column:
+    def clipped(a: Column, b: Column) -> tuple[Column, Column]:
         a = F.greatest(a, F.lit(lo_us))
-        b = F.least(b, F.lit(hi_us))
-        return F.when(a <= b, F.transform(F.sequence(a, b, F.lit(hour)),
-                                          lambda h: F.struct(h.alias("h"), F.lit(side).alias("side"))))\
-            .otherwise(F.array().cast("array<struct<h:bigint,side:string>>"))
-
-    tagged = history.select(*(group or []), *schemas.MODEL_FEATURES, F.explode(F.concat(
-        hours(cur_first, cur_last, "current"), hours(base_first, base_last, "baseline"))).alias("w"))
-    return tagged.select(F.timestamp_micros(F.col("w.h")).alias("as_of"), *(group or []),
-                         F.col("w.side").alias("side"), *schemas.MODEL_FEATURES)
+        n = F.greatest(F.floor((F.least(b, F.lit(hi_us)) - a) / F.lit(hour)) + 1, F.lit(0))
+        return a, n
+
+    cur_a, cur_n = clipped(F.ceil(tu / F.lit(hour)) * hour, F.floor((tu + hour) / F.lit(hour)) * hour)
+    base_a, base_n = clipped(F.floor((tu + 24 * hour) / F.lit(hour)) * hour + hour,
+                             F.floor((tu + 48 * hour) / F.lit(hour)) * hour)
+    g = group or []
+    parallelism = history.sparkSession.sparkContext.defaultParallelism
+    if history.rdd.getNumPartitions() < parallelism:
+        # Each row becomes up to 26; spread a small input before multiplying it.
+        history = history.repartition(parallelism)
+    d = history.select(*g, *schemas.MODEL_FEATURES, cur_a.alias("__ca"), cur_n.alias("__cn"),
+                       base_a.alias("__ba"), base_n.alias("__bn"))
+    d = d.where(F.col("__cn") + F.col("__bn") > 0).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), (F.col("__cn") + F.col("__bn") - 1).cast("long")))
+        .alias("__i"))
+    is_cur = F.col("__i") < F.col("__cn")
+    at = F.when(is_cur, F.col("__ca") + F.col("__i") * hour).otherwise(
+        F.col("__ba") + (F.col("__i") - F.col("__cn")) * hour)
+    return d.select(F.timestamp_micros(at).alias("as_of"), *g,
+                    F.when(is_cur, "current").otherwise("baseline").alias("side"), *schemas.MODEL_FEATURES)
 
 
 def row_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -168,12 +178,16 @@ def _cdf(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per-value counts with inclusive running sums ``rb, rc`` over sorted values
     and ``next_value``, computed per (key, value bucket) with bucket offsets."""
     k = [*keys, "feature"]
-    rng = counts.groupBy(*k).agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"))
+    rng = counts.groupBy(*k).agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"),
+                                 F.count(F.lit(1)).alias("__distinct"))
+    # Enough buckets that each holds about CDF_BUCKET_VALUES distinct values.
+    rng = rng.withColumn("__nb", F.least(F.ceil(F.col("__distinct") / F.lit(CDF_BUCKET_VALUES)),
+                                          F.lit(CDF_BUCKETS)).cast("int"))
     c = counts.join(rng, k)
     span = F.col("__hi") - F.col("__lo")
-    bk = F.when(span > 0, F.least(F.floor((F.col("value") - F.col("__lo")) / span * CDF_BUCKETS),
-                                  F.lit(CDF_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    c = c.withColumn("__bk", bk).drop("__lo", "__hi")
+    bk = F.when(span > 0, F.least(F.floor((F.col("value") - F.col("__lo")) / span * F.col("__nb")),
+                                  F.col("__nb") - 1)).otherwise(F.lit(0)).cast("int")
+    c = c.withColumn("__bk", bk).drop("__lo", "__hi", "__distinct", "__nb")
     per_bucket = c.groupBy(*k, "__bk").agg(F.sum("cb").alias("__sb"), F.sum("cc").alias("__sc"),
                                            F.min("value").alias("__first"))
     before = Window.partitionBy(*k).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
@@ -195,12 +209,18 @@ def feature_tests(values: DataFrame, keys: list[str]) -> DataFrame:
     p-value, Wasserstein distance (raw and normed), chi-square p-value and
     Jensen-Shannon distance."""
     k = [*keys, "feature"]
-    counts = value_counts(values, keys)
+    # Every statistic below reads the per-value counts; materialise them once
+    # (a reliable checkpoint, so the exploded input is scanned a single time).
+    counts = value_counts(values, keys).checkpoint()
     sizes = counts.groupBy(*k).agg(F.sum("cb").alias("n_b"), F.sum("cc").alias("n_c"),
                                    F.count_if(F.col("cb") > 0).alias("k_b"),
-                                   F.count_if((F.col("cb") == 0) & (F.col("cc") > 0)).alias("unseen"))
-    base = values.where((F.col("side") == "baseline") & F.col("value").isNotNull() & ~F.isnan("value"))
-    spread = base.groupBy(*k).agg(F.stddev_pop("value").alias("sd_b"))
+                                   F.count_if((F.col("cb") == 0) & (F.col("cc") > 0)).alias("unseen"),
+                                   F.sum(F.col("cb") * F.col("value")).alias("__sum_b"))
+    mean_b = sizes.select(*k, F.try_divide(F.col("__sum_b"), F.col("n_b")).alias("__mean_b"))
+    spread = (counts.where(F.col("cb") > 0).join(mean_b, k)
+              .groupBy(*k).agg(F.sqrt(F.sum(F.col("cb") * (F.col("value") - F.col("__mean_b")) ** 2)
+                                      / F.sum("cb")).alias("sd_b")))
+    sizes = sizes.drop("__sum_b")
     cdf = _cdf(counts, keys).join(sizes, k)
     fb = F.try_divide(F.col("rb"), F.col("n_b"))
     fc = F.try_divide(F.col("rc"), F.col("n_c"))
