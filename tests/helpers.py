@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -25,6 +26,8 @@ def spark_pdf(df) -> pd.DataFrame:
 
 
 def _norm(col: pd.Series) -> pd.Series:
+    if col.dtype == object and len(col) and all(isinstance(x, (date, type(None))) for x in col):
+        col = pd.to_datetime(col)
     if pd.api.types.is_datetime64_any_dtype(col):
         if getattr(col.dt, "tz", None) is not None:
             col = col.dt.tz_convert("UTC").dt.tz_localize(None)
@@ -45,8 +48,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str],
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
             a = a.astype(float).to_numpy()
             b = b.astype(float).to_numpy()
-            both_nan = np.isnan(a) & np.isnan(b)
-            diff = np.where(both_nan, 0.0, np.abs(a - b))
+            same = (np.isnan(a) & np.isnan(b)) | (a == b)
+            diff = np.where(same, 0.0, np.abs(a - b))
             limit = tol.get(c, 1e-9) * 1.000001 + 1e-12
             bad = ~(diff <= limit)
             assert not bad.any(), (c, int(bad.sum()), g[bad].head(), w[bad].head())

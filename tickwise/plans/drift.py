@@ -220,3 +220,100 @@ def report_json(summary_row) -> str:
     d = summary_row.asDict(recursive=True)
     d["generated_at"] = d["generated_at"].isoformat() if d.get("generated_at") else None
     return json.dumps(d)
+
+
+# DuckDB statements of the samples and the distribution distances, at the
+# default instant 2026-03-05 00:00 UTC.
+_SIDES_SQL = """
+WITH s AS (
+  SELECT CASE WHEN computed_at < TIMESTAMPTZ '2026-03-04 00:00:00+00' THEN 'baseline' ELSE 'current' END AS side, *
+  FROM feature_log
+  WHERE (computed_at >= TIMESTAMPTZ '2026-03-03 00:00:00+00' AND computed_at < TIMESTAMPTZ '2026-03-04 00:00:00+00')
+     OR (computed_at >= TIMESTAMPTZ '2026-03-04 23:00:00+00' AND computed_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
+), v AS (
+  SELECT side, 'avg_price_5m' AS feature, avg_price_5m AS value FROM s UNION ALL
+  SELECT side, 'momentum_1m', momentum_1m FROM s UNION ALL
+  SELECT side, 'vwap_10m', vwap_10m FROM s UNION ALL
+  SELECT side, 'volatility_10m', volatility_10m FROM s UNION ALL
+  SELECT side, 'trade_count_5m', trade_count_5m::DOUBLE FROM s
+)
+"""
+
+DRIFT_WINDOWS_SQL = """
+WITH w AS (
+  SELECT 'baseline' AS side, TIMESTAMPTZ '2026-03-03 00:00:00+00' AS window_start,
+         TIMESTAMPTZ '2026-03-04 00:00:00+00' AS window_end, 100 AS min_rows
+  UNION ALL SELECT 'current', TIMESTAMPTZ '2026-03-04 23:00:00+00', TIMESTAMPTZ '2026-03-05 00:00:00+00', 10)
+SELECT w.side, w.window_start, w.window_end, count(f.computed_at) AS n_rows, count(f.computed_at) > w.min_rows AS enough
+FROM w LEFT JOIN feature_log f
+  ON (w.side = 'baseline' AND f.computed_at >= w.window_start AND f.computed_at < w.window_end)
+  OR (w.side = 'current' AND f.computed_at >= w.window_start AND f.computed_at <= w.window_end)
+GROUP BY w.side, w.window_start, w.window_end, w.min_rows
+"""
+
+MISSING_VALUES_SQL = _SIDES_SQL + """
+, grid AS (SELECT * FROM (VALUES ('baseline'), ('current')) a(side),
+           (VALUES ('avg_price_5m'), ('momentum_1m'), ('vwap_10m'), ('volatility_10m'), ('trade_count_5m')) b(feature))
+SELECT g.side, g.feature, count(v.side) AS n_rows,
+       count(v.side) FILTER (WHERE v.value IS NULL OR isnan(v.value) OR isinf(v.value)) AS n_missing,
+       CASE WHEN count(v.side) > 0 THEN (count(v.side) FILTER (
+            WHERE v.value IS NULL OR isnan(v.value) OR isinf(v.value)))::DOUBLE / count(v.side) END AS missing_share
+FROM grid g LEFT JOIN v ON g.side = v.side AND g.feature = v.feature
+GROUP BY g.side, g.feature
+"""
+
+_CDF_SQL = _SIDES_SQL + """
+, ok AS (SELECT * FROM v WHERE value IS NOT NULL AND NOT isnan(value)),
+n AS (SELECT feature, count(*) FILTER (WHERE side = 'baseline') AS nb,
+             count(*) FILTER (WHERE side = 'current') AS nc,
+             stddev_pop(value) FILTER (WHERE side = 'baseline') AS sd FROM ok GROUP BY feature),
+c AS (SELECT feature, value, count(*) FILTER (WHERE side = 'baseline') AS cb,
+             count(*) FILTER (WHERE side = 'current') AS cc FROM ok GROUP BY feature, value),
+cdf AS (SELECT c.feature, c.value,
+               sum(cb) OVER (PARTITION BY c.feature ORDER BY c.value) / n.nb AS fb,
+               sum(cc) OVER (PARTITION BY c.feature ORDER BY c.value) / n.nc AS fc,
+               lead(c.value) OVER (PARTITION BY c.feature ORDER BY c.value) - c.value AS step
+        FROM c JOIN n USING (feature) WHERE n.nb > 0 AND n.nc > 0),
+d AS (SELECT feature, max(abs(fb - fc)) AS ks, sum(coalesce(abs(fb - fc) * step, 0)) AS w1
+      FROM cdf GROUP BY feature)
+"""
+
+DRIFT_KS_SQL = _CDF_SQL + """
+, lam AS (SELECT n.feature, n.nb, n.nc, d.ks, d.ks * sqrt(n.nb * n.nc / (n.nb + n.nc)) AS l
+          FROM n LEFT JOIN d USING (feature)),
+p AS (SELECT feature, CASE WHEN l IS NULL THEN NULL WHEN l = 0 THEN 1.0
+                      ELSE least(greatest(2 * (SELECT sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END
+                                                          * exp(-2 * k * k * l * l)) FROM range(1, 20001) r(k)),
+                                          0.0), 1.0) END AS p_value
+      FROM lam)
+SELECT lam.feature, lam.nb AS n_baseline, lam.nc AS n_current, lam.ks, p.p_value,
+       coalesce(p.p_value <= 0.05, false) AS drifted
+FROM lam JOIN p USING (feature)
+"""
+
+DRIFT_WASSERSTEIN_SQL = _CDF_SQL + """
+SELECT n.feature, d.w1 AS distance, d.w1 / greatest(coalesce(n.sd, 0), 0.001) AS normed,
+       coalesce(d.w1 / greatest(coalesce(n.sd, 0), 0.001) >= 0.1, false) AS drifted
+FROM n LEFT JOIN d USING (feature)
+"""
+
+DRIFT_PSI_SQL = _SIDES_SQL + """
+, ok AS (SELECT * FROM v WHERE value IS NOT NULL AND NOT isnan(value)),
+r AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM ok WHERE side = 'baseline' GROUP BY feature),
+b AS (SELECT ok.side, ok.feature,
+             CASE WHEN r.hi > r.lo THEN least(greatest(floor((ok.value - r.lo) / ((r.hi - r.lo) / 10)) + 1, 1), 10)
+                  WHEN ok.value <= r.lo THEN 1 ELSE 10 END AS bin
+      FROM ok JOIN r USING (feature)),
+t AS (SELECT feature, count(*) FILTER (WHERE side = 'baseline') AS tb, count(*) FILTER (WHERE side = 'current') AS tc
+      FROM b GROUP BY feature),
+g AS (SELECT r.feature, k AS bin FROM r, range(1, 11) x(k)),
+sh AS (SELECT g.feature, g.bin,
+             count(b.side) FILTER (WHERE b.side = 'baseline') / t.tb AS bs,
+             CASE WHEN t.tc > 0 THEN count(b.side) FILTER (WHERE b.side = 'current') / t.tc END AS cs
+      FROM g JOIN t USING (feature) LEFT JOIN b ON b.feature = g.feature AND b.bin = g.bin
+      GROUP BY g.feature, g.bin, t.tb, t.tc),
+q AS (SELECT feature, CASE WHEN bs = 0 THEN 0.0001 ELSE bs END AS bs,
+             CASE WHEN cs = 0 THEN 0.0001 ELSE cs END AS cs FROM sh)
+SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi, coalesce(sum((cs - bs) * ln(cs / bs)) > 0.2, false) AS alert
+FROM q GROUP BY feature
+"""

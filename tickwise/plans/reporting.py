@@ -190,3 +190,46 @@ def service_metrics(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
         F.col("drift_score").alias("value"))
     return preds.unionByName(buckets).unionByName(totals).unionByName(calls).unionByName(ages) \
         .unionByName(drift_share)
+
+FEATURE_SCALE_SQL = """
+SELECT symbol, computed_at,
+       least(abs(momentum_1m) * 500, 1.0) AS momentum_s,
+       least(abs(avg_price_5m / CASE WHEN current_price > 1 THEN current_price ELSE 100 END), 1.0) AS avg_price_s,
+       least(abs(vwap_10m / CASE WHEN current_price > 1 THEN current_price ELSE 100 END), 1.0) AS vwap_s,
+       least(volatility_10m * 100, 1.0) AS volatility_s,
+       least(trade_count_5m / 5000.0, 1.0) AS count_s
+FROM feature_log
+"""
+
+SIGNAL_BANDS_SQL = """
+SELECT symbol, computed_at, momentum_1m,
+       CASE WHEN abs(momentum_1m) > 0.003 THEN 'AGGRESSIVE' WHEN abs(momentum_1m) > 0.001 THEN 'MODERATE'
+            ELSE 'NEUTRAL' END AS band,
+       least(trunc(abs(momentum_1m) * 20000)::BIGINT, 99)::INTEGER AS score
+FROM feature_log
+"""
+
+CONFIDENCE_BANDS_SQL = """
+SELECT symbol, logged_at, prediction, confidence,
+       CASE WHEN confidence > 0.65 THEN 'STRONG' ELSE 'MODERATE' END AS strength
+FROM prediction_log
+"""
+
+TRADE_THROUGHPUT_SQL = """
+SELECT symbol, computed_at, trade_count_5m, round(trade_count_5m / 300.0, 1) AS trades_per_s FROM feature_log
+"""
+
+PREDICTION_COUNTS_SQL = """
+SELECT symbol, prediction, count(*) AS predictions FROM (SELECT DISTINCT * FROM prediction_log)
+GROUP BY symbol, prediction
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log),
+b AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 'inf'::DOUBLE]) AS le)
+SELECT b.le, count(p.latency_ms) FILTER (WHERE p.latency_ms / 1000 <= b.le) AS cumulative,
+       (SELECT sum(latency_ms / 1000) FROM p) AS sum_s, (SELECT count(*) FROM p) AS total
+FROM b, p GROUP BY b.le
+"""
+
+REQUEST_COUNTS_SQL = "SELECT method, path, status, count(*) AS calls FROM api_calls GROUP BY method, path, status"

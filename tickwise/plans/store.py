@@ -142,3 +142,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY computed_at DESC
       FROM feature_log WHERE computed_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
 WHERE rn = 1 AND TIMESTAMPTZ '2026-03-05 00:00:00+00' < computed_at + INTERVAL 120 SECOND
 """
+
+SYMBOL_VALIDATE_SQL = """
+SELECT request_id, upper(symbol) AS symbol,
+       coalesce(upper(symbol) IN ('BTCUSDT', 'ETHUSDT', 'SOLUSDT'), false) AS valid
+FROM score_requests
+"""

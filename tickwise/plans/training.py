@@ -170,3 +170,64 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
                                   auc, accuracy, champion_version, champion_auc, improvement, promoted)], schema)
     reg.append_run(run.withColumn("params", F.lit(repr(params))))
     return run
+
+
+# DuckDB statements of the labelled training rows and the rule's metrics.
+NEXT_AVG_PRICE_SQL = """
+SELECT symbol, computed_at, avg_price_5m,
+       lead(avg_price_5m) OVER (PARTITION BY symbol ORDER BY computed_at) AS next_avg_price
+FROM feature_log
+"""
+
+DIRECTION_LABEL_SQL = """
+SELECT symbol, computed_at, avg_price_5m, momentum_1m, vwap_10m, volatility_10m, trade_count_5m,
+       next_avg_price, (next_avg_price > avg_price_5m)::INTEGER AS label
+FROM (""" + NEXT_AVG_PRICE_SQL.replace("SELECT symbol, computed_at, avg_price_5m,",
+                                       "SELECT symbol, computed_at, avg_price_5m, momentum_1m, vwap_10m, "
+                                       "volatility_10m, trade_count_5m,") + """)
+WHERE avg_price_5m IS NOT NULL AND next_avg_price IS NOT NULL
+"""
+
+CLASS_BALANCE_SQL = """
+SELECT count(*) AS n_samples, coalesce(sum(label), 0)::BIGINT AS n_up, avg(label::DOUBLE) AS up_share
+FROM (""" + DIRECTION_LABEL_SQL + ")"
+
+CLASSIFICATION_METRICS_SQL = """
+WITH r AS (SELECT label, (momentum_1m >= 0)::INTEGER AS predicted FROM (""" + DIRECTION_LABEL_SQL + """)),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
+             count(*) FILTER (WHERE label = predicted) AS hits FROM r),
+m AS (SELECT n, CASE WHEN n > 0 THEN hits / n ELSE 0 END AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision_up,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall_up FROM c)
+SELECT n, accuracy::DOUBLE AS accuracy, precision_up::DOUBLE AS precision_up, recall_up::DOUBLE AS recall_up,
+       (CASE WHEN precision_up + recall_up > 0 THEN 2 * precision_up * recall_up / (precision_up + recall_up)
+             ELSE 0 END)::DOUBLE AS f1_up
+FROM m
+"""
+
+ROC_AUC_SQL = """
+WITH r AS (
+  SELECT label, CASE WHEN momentum_1m >= 0 THEN least(0.5 + 50 * abs(momentum_1m), 0.95)
+                     ELSE 1 - least(0.5 + 50 * abs(momentum_1m), 0.95) END AS score
+  FROM (""" + DIRECTION_LABEL_SQL + """)),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM r GROUP BY score),
+a AS (SELECT score, pos, neg,
+             coalesce(sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS pos_above FROM g)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(neg * pos_above + 0.5 * pos * neg) / (sum(pos)::DOUBLE * sum(neg)) END AS auc,
+       sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg
+FROM a
+"""
+
+RULE_BACKTEST_SQL = """
+WITH r AS (SELECT symbol, (computed_at AT TIME ZONE 'UTC')::DATE AS trade_date, label,
+                  (momentum_1m >= 0)::INTEGER AS predicted FROM (""" + DIRECTION_LABEL_SQL + """))
+SELECT symbol, trade_date, count(*) AS n, count(*) FILTER (WHERE predicted = label) AS hits,
+       (count(*) FILTER (WHERE predicted = label))::DOUBLE / count(*) AS accuracy,
+       avg(label::DOUBLE) AS up_share, avg(predicted::DOUBLE) AS predicted_up_share
+FROM r GROUP BY symbol, trade_date
+"""
