@@ -71,7 +71,7 @@ def feature_backfill(spark: SparkSession, folder: str, out: str | None = None) -
     a backfill of a date range never duplicates rows.
     """
     fv = feature_vector(spark, folder)
-    return sinks.write_feature_history(spark, fv, out, job="feature_backfill")
+    return sinks.write_feature_history(spark, fv, out, job="feature_backfill").drop("computed_date")
 
 
 # DuckDB statement of the per-tick features, written straight from the
