@@ -65,3 +65,17 @@ def test_approx_quantiles_within_rank_error(spark, sf01):
 ])
 def test_matches_sql(spark, sf01, name, sql, key):
     assert_frames_match(getattr(jobs, name)(spark, sf01).toPandas(), duck(sf01, sql), key, {"ema": 1e-9})
+
+
+def test_histogram_matches_numpy(spark, sf01):
+    import numpy as np
+    h = jobs.feature_histogram(spark, sf01).toPandas()
+    log = spark.read.parquet(f"{sf01}/feature_log.parquet").toPandas()
+    for f in ["avg_price_5m", "momentum_1m", "vwap_10m", "volatility_10m", "trade_count_5m"]:
+        v = log[f].astype(float).to_numpy()
+        v = v[~np.isnan(v)]
+        counts, edges = np.histogram(v, bins=14)
+        got = h[h.feature == f].sort_values("bin")
+        assert list(got.n_values) == list(counts), f
+        assert np.allclose(got.lo.to_numpy(), edges[:-1], rtol=0, atol=1e-9 * max(1, abs(edges).max()))
+        assert got[got.modal].bin.iloc[0] == int(np.argmax(counts)) + 1
