@@ -150,3 +150,43 @@ def emit_throttle(spark: SparkSession, folder: str, interval_s: float = 0.5) ->
     """Ticks that emit a feature row: at most one per symbol per half second of effective time."""
     from tickwise.operators.throttle import emitting_ticks
     return emitting_ticks(_ticks(spark, folder).select("arrival_seq", "symbol", "ts"), interval_s)
+
+
+def tick_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per symbol and UTC hour of arrival: ticks, the share that arrived late
+    (behind an earlier-arrived, later-timed tick), and approximate median and
+    99th percentile of the delay from tick time to ``arrived_at`` in seconds.
+
+    The delay is what the feature-freshness target (about 2 s) is measured on;
+    ticks whose time fell back to ``arrived_at`` have delay 0.
+    """
+    from tickwise.functions.timeparse import utc_floor
+    feed = Tables(spark, folder).tick_feed
+    marks = windows.late_tick_marks(window_input(feed))
+    arrived = typed_arrivals(feed)
+    d = marks.join(arrived, "arrival_seq").withColumn(
+        "delay_s", (F.unix_micros("arrived_at") - F.unix_micros("tick_time")) / 1e6)
+    q = F.percentile_approx("delay_s", [0.5, 0.99], accuracy)
+    return (d.groupBy("symbol", utc_floor(F.col("arrived_at"), 3600).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("ticks"), F.avg(F.col("late").cast("double")).alias("late_share"),
+                 q.alias("q"))
+            .select("symbol", "hour_start", "ticks", "late_share",
+                    F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p99_delay_s")))
+
+
+def typed_arrivals(feed: DataFrame) -> DataFrame:
+    from tickwise.sources.ticks import typed_ticks
+    return typed_ticks(feed).select("arrival_seq", "arrived_at")
+
+
+def emit_rate(spark: SparkSession, folder: str, interval_s: float = 0.5) -> DataFrame:
+    """Per symbol and minute of effective time: emitted feature rows and the
+    most rows emitted within one second, which the throttle bounds by
+    ``1 / interval`` (2 rows per second at 0.5 s)."""
+    from tickwise.functions.timeparse import utc_floor
+    e = emit_throttle(spark, folder, interval_s)
+    per_second = (e.groupBy("symbol", utc_floor(F.col("emitted_at"), 1).alias("second"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return (per_second.groupBy("symbol", utc_floor(F.col("second"), 60).alias("minute_start"))
+            .agg(F.sum("n").alias("rows"), F.max("n").alias("max_per_second"))
+            .select("symbol", "minute_start", F.col("rows").cast("long"), F.col("max_per_second").cast("long")))

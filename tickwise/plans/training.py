@@ -231,3 +231,16 @@ SELECT symbol, trade_date, count(*) AS n, count(*) FILTER (WHERE predicted = lab
        avg(label::DOUBLE) AS up_share, avg(predicted::DOUBLE) AS predicted_up_share
 FROM r GROUP BY symbol, trade_date
 """
+
+
+def time_split(spark: SparkSession, folder: str, test_share: float = 0.2) -> DataFrame:
+    """Train/test split of the labelled rows by a time cut-off: the latest
+    ``test_share`` of rows by ``computed_at`` are test, so overlapping
+    trailing windows cannot leak from test into train. The cut-off is the
+    approximate quantile of ``computed_at`` (one small aggregate)."""
+    lab = _labels(spark, folder).withColumn("__t", F.unix_micros("computed_at"))
+    cut = lab.agg(F.percentile_approx("__t", 1.0 - test_share, 10_000).alias("c")).first()["c"]
+    if cut is None:
+        return lab.select("symbol", "computed_at", "label", F.lit("train").alias("split"))
+    return lab.select("symbol", "computed_at", "label",
+                      F.when(F.col("__t") > F.lit(cut), "test").otherwise("train").alias("split"))
