@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwise import schemas
 from tickwise.operators import lifecycle, scoring, store
 from tickwise.operators.registry import Registry
-from tickwise.plans.training import current_stages, train_classifier
+from tickwise.operators import training
+from tickwise.plans.training import current_stages, fitted_classifier
 from tickwise.session import job_folder
 from tickwise.sources.tables import Tables
 
@@ -50,7 +51,8 @@ def ensure_production_model(spark: SparkSession, folder: str, registry: Registry
         raise lifecycle.NoProductionModel("no model version is in Production")
     model = registry.load_model(version)
     if model is None:
-        train_classifier(spark, folder, out=registry.model_path(version))
+        _, fitted = fitted_classifier(spark, folder, training.BoostingParams(), need_rows=False)
+        registry.save_model(version, fitted)
         model = registry.load_model(version)
     return version, model
 

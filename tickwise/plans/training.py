@@ -87,9 +87,27 @@ def _split_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     return split.stratified_split(_labels(spark, folder), seed=seed, hash_cols=SPLIT_HASH_COLS)
 
 
-def _fit(spark: SparkSession, folder: str, params: training.BoostingParams):
+_FITTED: dict = {}
+
+
+def fitted_classifier(spark: SparkSession, folder: str, params: training.BoostingParams, need_rows: bool = True):
+    """Split rows (when asked for) and the fitted classifier for ``(folder, params)``.
+
+    The fit is seeded and deterministic, so one session fits it once: the
+    model is saved under the checkpoint folder and loaded by later jobs.
+    """
+    from pyspark.ml import PipelineModel
+    key = (spark.sparkContext.applicationId, folder, params)
+    path = _FITTED.get(key)
+    if path is not None and not need_rows:
+        return None, PipelineModel.load(path)
     rows = _split_rows(spark, folder, params.seed).checkpoint()
+    if path is not None:
+        return rows, PipelineModel.load(path)
     model = training.fit(rows.where(F.col("split") == "train"), params)
+    path = job_folder(spark, "fitted_direction_model")
+    model.write().overwrite().save(path)
+    _FITTED[key] = path
     return rows, model
 
 
@@ -100,7 +118,7 @@ def train_classifier(spark: SparkSession, folder: str,
 
     The fitted model is saved under ``out``.
     """
-    rows, model = _fit(spark, folder, params)
+    rows, model = fitted_classifier(spark, folder, params)
     model.write().overwrite().save(out or job_folder(spark, "direction_model"))
     test = scoring.model_probability(model, rows.where(F.col("split") == "test"))
     return test.select("symbol", "computed_at", "label", F.col("p_up").alias("probability"))
@@ -109,7 +127,7 @@ def train_classifier(spark: SparkSession, folder: str,
 def feature_importance(spark: SparkSession, folder: str,
                        params: training.BoostingParams = training.BoostingParams()) -> DataFrame:
     """Relative importance of each model feature in the fitted classifier."""
-    _, model = _fit(spark, folder, params)
+    _, model = fitted_classifier(spark, folder, params, need_rows=False)
     pairs = training.feature_importances(model)
     df = spark.createDataFrame(pairs, "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
@@ -138,7 +156,7 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
     versions, changes, stages = current_stages(spark, folder, reg)
     run_id = uuid.uuid4().hex
     now = now or datetime.now(timezone.utc)
-    rows = _split_rows(spark, folder, params.seed).checkpoint()
+    rows, model = fitted_classifier(spark, folder, params)
     counts = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                       F.count_if(F.col("split") == "test").alias("n_test"),
                       F.avg(F.col("label").cast("double")).alias("up_share"),
@@ -154,7 +172,6 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
     if counts["n_classes"] is None or counts["n_classes"] < 2 or counts["n_test"] == 0:
         return spark.createDataFrame([(run_id, version, counts["n_train"], counts["n_test"], counts["up_share"],
                                        None, None, champion_version, champion_auc, None, False)], schema)
-    model = training.fit(rows.where(F.col("split") == "train"), params)
     test = scoring.model_probability(model, rows.where(F.col("split") == "test"))
     auc = evaluation.roc_auc(test.withColumnRenamed("p_up", "score")).first()["auc"]
     accuracy = test.agg(F.avg(((F.col("p_up") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
