@@ -168,7 +168,14 @@ def stream_predict(spark: SparkSession, folder: str, registry: str | None = None
         v.where(~F.col("valid")).drop("symbol_norm", "valid").write.mode("overwrite").parquet(
             f"{root}/rejects/batch={batch_id}")
         valid = v.where("valid").select("request_id", "requested_at", F.col("symbol_norm").alias("symbol_in"))
-        looked = store.online_features_at(valid, history, F.col("symbol_in")).drop("symbol_in") \
+        bounds = valid.agg(F.min("requested_at").alias("lo"), F.max("requested_at").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        # Only rows that can be live for this batch's requests; the bounds are
+        # plain predicates, so they prune a date-partitioned history.
+        recent = history.where((F.col("computed_at") > F.lit(bounds["lo"]) - F.expr(
+            f"INTERVAL {store.ONLINE_TTL_S} SECONDS")) & (F.col("computed_at") <= F.lit(bounds["hi"])))
+        looked = store.online_features_at(valid, recent, F.col("symbol_in")).drop("symbol_in") \
             .withColumnRenamed("symbol_key", "symbol")
         version = production_version(spark, folder, reg) if reg else None
         model = reg.load_model(version) if (reg and version is not None) else None
