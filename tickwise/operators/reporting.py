@@ -101,14 +101,15 @@ def price_ema(ticks: DataFrame, span: int = EMA_SPAN, depth: int = EMA_WINDOW,
     ranked = with_arrival_rank(ticks.select("arrival_seq", "symbol", "price"), "symbol", "arrival_seq",
                                rows_per_segment)
     parts = with_row_window(ranked, "symbol", "rank", depth, bucket_rows)
-    w = Window.partitionBy("symbol", "__part").orderBy("rank").rowsBetween(-(depth - 1), Window.currentRow)
-    recent = F.reverse(F.collect_list("price").over(w))
-    num = F.aggregate(recent, F.struct(F.lit(0.0).alias("s"), F.lit(1.0).alias("wt"), F.lit(0.0).alias("d")),
-                      lambda acc, x: F.struct((acc["s"] + acc["wt"] * x).alias("s"),
-                                              (acc["wt"] * F.lit(r)).alias("wt"),
-                                              (acc["d"] + acc["wt"]).alias("d")),
-                      lambda acc: acc["s"] / acc["d"])
-    return (parts.select("arrival_seq", "symbol", "price", "__copy", num.alias("ema"))
+    w = Window.partitionBy("symbol", "__part").orderBy("rank")
+    # sum_i r^i * x[t-i] as fixed-weight lags (generated code, one pass), and
+    # the weight total in closed form over the m = min(rank, depth) prices seen.
+    num = F.col("price")
+    for i in range(1, depth):
+        num = num + F.lit(r ** i) * F.coalesce(F.lag("price", i).over(w), F.lit(0.0))
+    m = F.least(F.col("rank"), F.lit(depth))
+    den = (F.lit(1.0) - F.pow(F.lit(r), m)) / F.lit(1.0 - r)
+    return (parts.select("arrival_seq", "symbol", "price", "__copy", (num / den).alias("ema"))
             .where(~F.col("__copy")).drop("__copy"))
 
 
