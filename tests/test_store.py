@@ -96,7 +96,7 @@ def test_matches_sql(spark, sf01, name, sql, key):
 def test_feature_lookup_fields(spark, sf01):
     out = jobs.feature_lookup(spark, sf01).toPandas()
     invalid = out[~out.valid]
-    assert invalid.symbol.isna().all() and invalid.found.isna().all() and (~invalid.fresh).all()
+    assert invalid.symbol.isna().all() and invalid.found.isna().all() and invalid.fresh.isna().all()
     valid = out[out.valid]
-    assert (valid.fresh <= valid.found).all()
+    assert (valid.fresh.astype(bool) <= valid.found.astype(bool)).all()
     assert valid[~valid.found.astype(bool)].computed_at.isna().all()

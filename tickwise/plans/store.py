@@ -82,8 +82,7 @@ def feature_lookup(spark: SparkSession, folder: str, whitelist=schemas.DEFAULT_W
         *[F.when(valid, F.col(f)).alias(f) for f in schemas.SERVED_FEATURES],
         F.when(valid & F.col("found"), F.col("computed_at")).alias("computed_at"),
         F.when(valid, age).alias("age_s"),
-        F.when(valid, F.coalesce(F.col("found") & (age < store.FRESH_S), F.lit(False)))
-        .otherwise(F.lit(False)).alias("fresh"))
+        F.when(valid, F.coalesce(F.col("found") & (age < store.FRESH_S), F.lit(False))).alias("fresh"))
 
 
 def feature_freshness(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
