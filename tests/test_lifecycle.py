@@ -50,3 +50,28 @@ def test_gate(spark, challenger, champion, decision):
     r = lifecycle.promotion_decision(versions, lifecycle.replay_stages(ch, versions)).first()
     assert r.decision == decision and r.challenger_version == 2
     assert r.champion_version == (1 if champion is not None else None)
+
+
+def test_replay_matches_a_sequential_model(spark, sf01):
+    """Apply the stored stage requests one by one, as the registry would."""
+
+    versions = spark.read.parquet(f"{sf01}/model_versions.parquet")
+    changes = spark.read.parquet(f"{sf01}/stage_changes.parquet")
+    known = {r.version for r in versions.collect()}
+    stage = {v: "None" for v in known}
+    since = {v: None for v in known}
+    accepted = {v: 0 for v in known}
+    for r in sorted(changes.collect(), key=lambda r: r.change_id):
+        s = r.stage[:1].upper() + r.stage[1:].lower() if r.stage else r.stage
+        if s not in ("Production", "Staging", "Archived", "None") or r.version not in known:
+            continue
+        if s == "Production":
+            for v in known:
+                if v != r.version and stage[v] == "Production":
+                    stage[v], since[v] = "Archived", r.changed_at
+        stage[r.version], since[r.version] = s, r.changed_at
+        accepted[r.version] += 1
+    got = {r.version: r for r in lifecycle.replay_stages(changes, versions).collect()}
+    for v in known:
+        assert (got[v].stage, got[v].since, got[v].accepted) == (stage[v], since[v], accepted[v]), v
+

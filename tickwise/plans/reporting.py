@@ -233,3 +233,23 @@ FROM b, p GROUP BY b.le
 """
 
 REQUEST_COUNTS_SQL = "SELECT method, path, status, count(*) AS calls FROM api_calls GROUP BY method, path, status"
+
+SYMBOL_DASHBOARD_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY computed_at DESC) AS rn
+                          FROM feature_log WHERE computed_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00') WHERE rn = 1),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY logged_at DESC, confidence DESC) AS rn
+                     FROM prediction_log WHERE logged_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00') WHERE rn = 1)
+SELECT i.symbol, f.computed_at, f.current_price, f.momentum_1m,
+       (epoch_us(TIMESTAMPTZ '2026-03-05 00:00:00+00') - epoch_us(f.computed_at)) / 1e6 AS age_s,
+       coalesce((epoch_us(TIMESTAMPTZ '2026-03-05 00:00:00+00') - epoch_us(f.computed_at)) / 1e6 < 30, false)
+         AS fresh,
+       CASE WHEN f.computed_at IS NULL THEN NULL WHEN abs(f.momentum_1m) > 0.003 THEN 'AGGRESSIVE'
+            WHEN abs(f.momentum_1m) > 0.001 THEN 'MODERATE' ELSE 'NEUTRAL' END AS band,
+       CASE WHEN f.computed_at IS NOT NULL THEN least(trunc(abs(f.momentum_1m) * 20000)::BIGINT, 99)::INTEGER END
+         AS score,
+       round(f.trade_count_5m / 300.0, 1) AS trades_per_s,
+       p.prediction, p.confidence,
+       CASE WHEN p.confidence IS NULL THEN NULL WHEN p.confidence > 0.65 THEN 'STRONG' ELSE 'MODERATE' END
+         AS strength
+FROM instruments i LEFT JOIN f ON f.symbol = i.symbol LEFT JOIN p ON p.symbol = i.symbol
+"""

@@ -147,3 +147,10 @@ SELECT request_id, upper(symbol) AS symbol,
        coalesce(upper(symbol) IN ('BTCUSDT', 'ETHUSDT', 'SOLUSDT'), false) AS valid
 FROM score_requests
 """
+
+ONLINE_UPSERT_SQL = """
+SELECT symbol, avg_price_5m, momentum_1m, vwap_10m, volatility_10m, trade_count_5m, current_price, computed_at,
+       computed_at + INTERVAL 120 SECOND AS expires_at
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY computed_at DESC) AS rn FROM feature_log)
+WHERE rn = 1
+"""
