@@ -1,7 +1,7 @@
 """Physical plans: shuffles of the flagship, pushdown and pruning, and no Python
 outside the stateful and throttle operators."""
 
-from tickwise.plans import drift, features, store
+from tickwise.plans import drift, features, reporting, store
 
 
 def physical(df) -> str:
@@ -30,3 +30,15 @@ def test_scans_prune_and_push_down(spark, sf001):
     drift_plan = drift.drift_windows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(computed_at,2026-03-03 00:00:00.0)" in drift_plan
     assert "ReadSchema: struct<computed_at:timestamp>" in drift_plan
+
+
+def test_recent_history_limits_before_the_shuffle(spark, sf001):
+    plan = physical(reporting.recent_history(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_no_cartesian_products(spark, sf001):
+    from tickwise.plans import lifecycle
+    for df in (drift.drift_windows(spark, sf001), lifecycle.promotion_gate(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

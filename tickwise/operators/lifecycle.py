@@ -79,11 +79,13 @@ def validate_serving(listing: DataFrame) -> int:
 
 def promotion_decision(versions: DataFrame, stages: DataFrame, threshold: float = 0.0) -> DataFrame:
     """One row: challenger (highest READY version) against the Production champion."""
-    challenger = (versions.where(F.col("status") == "READY")
-                  .agg(F.max_by(F.struct("version", "roc_auc"), F.col("version")).alias("c")))
-    champion = (stages.where(F.col("stage") == "Production").join(versions, "version")
-                .agg(F.max_by(F.struct("version", "roc_auc"), F.col("version")).alias("p")))
-    j = challenger.join(champion, how="inner")
+    v = versions.join(stages.select("version", "stage"), "version", "left")
+    entry = F.struct("version", "roc_auc")
+    j = v.agg(
+        F.max_by(F.when(F.col("status") == "READY", entry), F.when(F.col("status") == "READY", F.col("version")))
+        .alias("c"),
+        F.max_by(F.when(F.col("stage") == "Production", entry),
+                 F.when(F.col("stage") == "Production", F.col("version"))).alias("p"))
     champ_version = F.when(F.col("p.version") != F.col("c.version"), F.col("p.version"))
     champ_auc = F.coalesce(F.when(champ_version.isNotNull(), F.col("p.roc_auc")), F.lit(0.0))
     chall_auc = F.coalesce(F.col("c.roc_auc"), F.lit(0.0))

@@ -29,16 +29,20 @@ def _key_row(spark: SparkSession, as_of: datetime) -> DataFrame:
 
 def drift_windows(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Both sides' bounds, sizes and whether each is large enough."""
-    counts = drift.row_counts(_rows(spark, folder, as_of), KEYS)
+    rows = _rows(spark, folder, as_of)
     w = drift.windows_for(as_of)
-    sides = spark.createDataFrame(
-        [("baseline", *w["baseline"], drift.MIN_BASELINE_ROWS), ("current", *w["current"], drift.MIN_CURRENT_ROWS)],
-        "side string, window_start timestamp, window_end timestamp, min_rows long")
-    c = counts.select(F.coalesce(F.col("baseline_samples"), F.lit(0)).alias("b"),
-                      F.coalesce(F.col("current_samples"), F.lit(0)).alias("c"))
-    j = sides.join(c, how="left")
-    n = F.coalesce(F.when(F.col("side") == "baseline", F.col("b")).otherwise(F.col("c")), F.lit(0)).cast("long")
-    return j.select("side", "window_start", "window_end", n.alias("n_rows"), (n > F.col("min_rows")).alias("enough"))
+    counts = rows.agg(F.count_if(F.col("side") == "baseline").alias("b"),
+                      F.count_if(F.col("side") == "current").alias("c"))
+    sides = F.array(
+        F.struct(F.lit("baseline").alias("side"), F.lit(w["baseline"][0]).alias("window_start"),
+                 F.lit(w["baseline"][1]).alias("window_end"), F.col("b").alias("n_rows"),
+                 F.lit(drift.MIN_BASELINE_ROWS).alias("min_rows")),
+        F.struct(F.lit("current").alias("side"), F.lit(w["current"][0]).alias("window_start"),
+                 F.lit(w["current"][1]).alias("window_end"), F.col("c").alias("n_rows"),
+                 F.lit(drift.MIN_CURRENT_ROWS).alias("min_rows")))
+    return counts.select(F.inline(sides)).select(
+        "side", "window_start", "window_end", F.col("n_rows").cast("long"),
+        (F.col("n_rows") > F.col("min_rows")).alias("enough"))
 
 
 def drift_sample_cap(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
