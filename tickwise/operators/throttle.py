@@ -82,10 +82,14 @@ def _distinct_values(ticks: DataFrame, plan: WindowPlan, segment_rows: int, min_
     m = with_effective_time(ticks.select("arrival_seq", "symbol", "ts"), plan)
     d = m.groupBy("symbol", "mu").agg(F.min("arrival_seq").alias("first_seq"))
     per_symbol = d.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("__n"), (F.max("mu") - F.min("mu") + 1).alias("__span"))
-    length = F.greatest(F.lit(float(min_segment_s * US)),
-                        F.col("__span").cast("double") * segment_rows / F.col("__n"))
-    per_symbol = per_symbol.select("symbol", F.ceil(length).cast("long").alias("__len"))
+        F.count(F.lit(1)).alias("__n"), F.min("mu").alias("__lo"), F.max("mu").alias("__hi"))
+    length = F.ceil(F.greatest(F.lit(float(min_segment_s * US)),
+                               (F.col("__hi") - F.col("__lo") + 1).cast("double") * segment_rows
+                               / F.col("__n"))).cast("long")
+    per_symbol = per_symbol.select(
+        "symbol", length.alias("__len"),
+        # A symbol whose values fall in one segment needs no carried threshold.
+        (F.floor(F.col("__lo") / length) == F.floor(F.col("__hi") / length)).alias("single"))
     return (d.join(per_symbol, "symbol")
             .withColumn("seg", F.floor(F.col("mu") / F.col("__len")).cast("long")).drop("__len"))
 
@@ -96,7 +100,8 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
 
     Input: ``arrival_seq, symbol, ts``. The distinct-value table is
     checkpointed (reliably, under the session checkpoint folder) because the
-    first and last step both read it.
+    first and last step both read it. Symbols that fit in one segment skip
+    the transfer and fold steps: their walk starts at their first value.
     """
     interval = int(round(interval_s * US))
     if min_segment_s * US <= interval:
@@ -110,7 +115,24 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
                              "lo": [r[0] for r in rows], "hi": [r[1] for r in rows],
                              "last": pd.array([r[2] for r in rows], dtype="Int64")})
 
-    table = distinct.groupBy("symbol", "seg").applyInPandas(
+    def emit(key, pdf):
+        pdf = pdf.sort_values("mu")
+        v = pdf["mu"].to_numpy(dtype=np.int64)
+        thr = int(pdf["thr"].iloc[0])
+        start = 0 if thr == NO_THRESHOLD else int(np.searchsorted(v, thr, side="left"))
+        idx = _walk(v, start, interval)
+        sel = pdf.iloc[idx]
+        return pd.DataFrame({"arrival_seq": sel["first_seq"].to_numpy(), "symbol": key[0],
+                             "mu": sel["mu"].to_numpy()})
+
+    schema = "arrival_seq long, symbol string, mu long"
+    single = (distinct.where("single").withColumn("thr", F.lit(int(NO_THRESHOLD)))
+              .groupBy("symbol", "seg").applyInPandas(emit, schema))
+    split = distinct.where(~F.col("single"))
+    if split.limit(1).count() == 0:
+        return single.select("arrival_seq", "symbol", F.timestamp_micros("mu").alias("emitted_at"))
+
+    table = split.groupBy("symbol", "seg").applyInPandas(
         transfer, "symbol string, seg long, lo long, hi long, last long")
 
     def fold(key, pdf):
@@ -130,18 +152,8 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
 
     incoming = table.groupBy("symbol").applyInPandas(fold, "symbol string, seg long, thr long")
 
-    def emit(key, pdf):
-        pdf = pdf.sort_values("mu")
-        v = pdf["mu"].to_numpy(dtype=np.int64)
-        thr = int(pdf["thr"].iloc[0])
-        start = 0 if thr == NO_THRESHOLD else int(np.searchsorted(v, thr, side="left"))
-        idx = _walk(v, start, interval)
-        sel = pdf.iloc[idx]
-        return pd.DataFrame({"arrival_seq": sel["first_seq"].to_numpy(), "symbol": key[0],
-                             "mu": sel["mu"].to_numpy()})
-
-    joined = distinct.join(incoming, ["symbol", "seg"])
-    out = joined.groupBy("symbol", "seg").applyInPandas(emit, "arrival_seq long, symbol string, mu long")
+    joined = split.join(incoming, ["symbol", "seg"])
+    out = joined.groupBy("symbol", "seg").applyInPandas(emit, schema).unionByName(single)
     return out.select("arrival_seq", "symbol", F.timestamp_micros("mu").alias("emitted_at"))
 
 
