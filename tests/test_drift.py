@@ -50,7 +50,7 @@ def brute(b, c):
     return ks, w1
 
 
-def kolmogorov_sf_reference(lam):
+def kolmogorov_sf_series(lam):
     if lam <= 0:
         return 1.0
     return min(1.0, max(0.0, 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 10000))))
@@ -64,13 +64,13 @@ def test_random_samples_match_brute_force(spark):
     ks, w1 = brute(np.array(b, float), np.array(c, float))
     assert t.ks == pytest.approx(ks, abs=1e-12) and t.wasserstein == pytest.approx(w1, abs=1e-9)
     lam = ks * math.sqrt(400 * 90 / 490)
-    assert t.ks_p == pytest.approx(kolmogorov_sf_reference(lam), abs=1e-9)
+    assert t.ks_p == pytest.approx(kolmogorov_sf_series(lam), abs=1e-9)
 
 
 @pytest.mark.parametrize("lam", [0.05, 0.3, 0.8, 1.0, 1.17, 1.19, 2.0, 3.5])
 def test_kolmogorov_tail(spark, lam):
     got = spark.range(1).select(drift.kolmogorov_sf(F.lit(lam)).alias("p")).first().p
-    assert got == pytest.approx(kolmogorov_sf_reference(lam), abs=1e-9)
+    assert got == pytest.approx(kolmogorov_sf_series(lam), abs=1e-9)
 
 
 @pytest.mark.parametrize("x,dof,want", [(3.841459, 1, 0.05), (5.991465, 2, 0.05), (7.814728, 3, 0.05),

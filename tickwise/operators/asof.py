@@ -1,20 +1,20 @@
-"""As-of join: for each probe row, the latest reference row of its key at or
+"""As-of join: for each probe row, the latest lookup row of its key at or
 before the probe time, within a look-back.
 
 Spark has no public as-of join, and a range join on (key, time window)
-multiplies rows by the reference rate. Instead both sides are unioned and
-one window pass carries the last reference row forward:
+multiplies rows by the lookup rate. Instead both sides are unioned and
+one window pass carries the last lookup row forward:
 
 - Rows are grouped by (key, time bucket), not by key alone, so a hot key is
   spread over many tasks. A bucket is at least as long as the look-back, so
-  a probe can only need reference rows of its own or the previous bucket;
-  reference rows in the last ``lookback`` of a bucket are copied into the
+  a probe can only need lookup rows of its own or the previous bucket;
+  lookup rows in the last ``lookback`` of a bucket are copied into the
   next one.
-- Within a bucket, rows are ordered by time with reference rows before
+- Within a bucket, rows are ordered by time with lookup rows before
   probes at the same instant (so "at or before" is inclusive), and
   ``last(..., ignorenulls)`` over a growing frame picks the latest
-  reference row in linear time.
-- A reference row older than the look-back is discarded afterwards.
+  lookup row in linear time.
+- A lookup row older than the look-back is discarded afterwards.
 """
 
 from __future__ import annotations
@@ -24,20 +24,20 @@ from pyspark.sql import DataFrame, Window, functions as F
 US = 1_000_000
 
 
-def asof_latest(probes: DataFrame, reference: DataFrame, *, probe_key: str, probe_time: str,
+def asof_latest(probes: DataFrame, lookup: DataFrame, *, probe_key: str, probe_time: str,
                 ref_key: str, ref_time: str, lookback_s: float, lower_inclusive: bool = True,
                 bucket_s: int = 3600, payload: str = "ref") -> DataFrame:
-    """Add struct column ``payload`` with the matched reference row (or null).
+    """Add struct column ``payload`` with the matched lookup row (or null).
 
-    The match is the reference row with the same key and the greatest
+    The match is the lookup row with the same key and the greatest
     ``ref_time`` in ``[probe_time - lookback, probe_time]`` (lower end open
     when ``lower_inclusive`` is false). Ties on time pick any one row, so use
     this where tied rows are equal. A null probe key matches nothing.
     """
     lookback_us = int(round(lookback_s * US))
     bucket_us = max(int(bucket_s * US), lookback_us + 1)
-    ref_cols = list(reference.columns)
-    ref = reference.where(F.col(ref_key).isNotNull()).select(
+    ref_cols = list(lookup.columns)
+    ref = lookup.where(F.col(ref_key).isNotNull()).select(
         F.col(ref_key).alias("__key"), F.unix_micros(ref_time).alias("__t"),
         F.struct(*[F.col(c) for c in ref_cols]).alias("__ref"))
     bucket = F.floor(F.col("__t") / F.lit(bucket_us)).cast("long")
