@@ -5,6 +5,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators.throttle import emitting_ticks
@@ -56,7 +57,9 @@ def staged(spark, folder, tmp_path, parts):
     return str(src)
 
 
-def test_stream_equals_batch_across_micro_batches_and_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_stream_equals_batch_across_micro_batches_and_restart(spark, request, data, tmp_path):
+    sf001 = request.getfixturevalue(data)
     src = staged(spark, sf001, tmp_path, 6)
     files = sorted(glob.glob(f"{src}/tick_feed.parquet/part-*.parquet"))
     held = str(tmp_path / "held")
