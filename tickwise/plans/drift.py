@@ -138,7 +138,7 @@ def drift_check(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
     append_reports(spark, s, root)
     if s.where("drift_detected").count() > 0:
         (s.where("drift_detected").select("generated_at", "drift_score", F.lit("retrain").alias("action"))
-         .write.mode("append").json(alerts or f"{root}/../drift_alerts"))
+         .write.mode("append").json(alerts or job_folder(spark, "drift_alerts", "shared")))
     return s
 
 
