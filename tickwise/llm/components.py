@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .distinct(), "components")
-    while True:
+    while not _flat(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -26,13 +26,12 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(low, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
                                              .alias("u"), F.col("m").alias("v")).where("u != v").distinct())
-        after = saved(small, "components")
-        # Each node hangs on one root, and no root hangs on another: the forest is flat.
-        state = after.groupBy("u").agg(F.count("*").alias("n"))
-        roots = after.select(F.col("v").alias("u")).distinct()
-        done = (state.where("n > 1").isEmpty() and after.join(roots, "u", "left_semi").isEmpty())
-        edges = after
-        if done:
-            break
+        edges = saved(small, "components")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+
+
+def _flat(edges: DataFrame) -> bool:
+    """Whether each node hangs on one root, and no root hangs on another."""
+    ends = edges.union(edges.select(F.col("v").alias("u"), "v"))
+    return ends.groupBy("u").agg(F.min("v").alias("l"), F.max("v").alias("h")).where("l < h").isEmpty()

@@ -202,10 +202,13 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     near = (entries.join(head, "shingle").where("set_id != a").where(_possible("n", "p", "m", "q", similarity))
             .select("a", F.col("set_id").alias("b")).distinct())
     links = saved(_similar(near, sets, similarity), "similar_documents")
-    rest = saved(_open_pairs(entries, components(links), similarity), "similar_documents")
-    if not rest.isEmpty():
-        links = links.union(_similar(rest, sets, similarity))
-    return _labelled(rows, components(links))
+    groups = saved(components(links), "similar_documents")
+    rest = _similar(_open_pairs(entries, groups, similarity), sets, similarity)
+    more = saved(rest, "similar_documents")
+    if not more.isEmpty():
+        found = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
+        groups = components(found)
+    return _labelled(rows, groups)
 
 
 def _open_pairs(entries: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:

@@ -117,7 +117,7 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray
               .groupBy("row", "block").applyInPandas(_merge, _PART).select("row", "block", "again"))
     rows = [np.zeros((1 << bits) // 8, np.uint8) for _ in (0, 1)]
     size = (1 << BLOCK_BITS) // 8
-    for r in merged.toLocalIterator():
+    for r in merged.collect():  # bounded by MAX_BITS
         rows[r.row][r.block * size:(r.block + 1) * size] = _unpack(bytes(r.again))
     return Repeated(bits, rows)
 

@@ -89,7 +89,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: str) -> dict[str, int]:
     top = (docs.select("text").mapInArrow(_proposed, "piece string, n long").groupBy("piece")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT))
     codec = encoder(tokenizer)
-    return {r.piece: len(encode(codec, " " + r.piece)) for r in top.toLocalIterator()}
+    return {r.piece: len(encode(codec, " " + r.piece)) for r in top.collect()}
 
 
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
