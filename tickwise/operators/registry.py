@@ -3,7 +3,7 @@ changes and training runs, layered over the stored registry tables.
 
 Layout under the registry root:
 
-- ``models/version=N/``  the fitted ``PipelineModel`` of version N
+- ``model_trees/``       the fitted trees (schema of ``model_trees``)
 - ``versions/``          appended version rows (schema of ``model_versions``)
 - ``stage_changes/``     appended stage requests (schema of ``stage_changes``)
 - ``runs/``              appended training-run rows
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise import schemas
+from tickwise.operators.training import TreeModel
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -30,23 +30,17 @@ class Registry:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def model_path(self, version: int) -> str:
-        return f"{self.root}/models/version={version}"
-
-    def has_model(self, version: int) -> bool:
-        return _exists(self.spark, f"{self.model_path(version)}/metadata")
-
-    def load_model(self, version: int) -> PipelineModel | None:
-        """The saved model of ``version``, or None when it cannot be loaded."""
-        if not self.has_model(version):
-            return None
-        try:
-            return PipelineModel.load(self.model_path(version))
-        except Exception:
-            return None
-
-    def save_model(self, version: int, model: PipelineModel) -> None:
-        model.write().overwrite().save(self.model_path(version))
+    def load_model(self, version: int, base: DataFrame) -> TreeModel | None:
+        """The trees of ``version``, saved here or in the table ``base``; None without any."""
+        saved = self._table("model_trees", schemas.MODEL_TREES)
+        trees = base if saved is None else base.unionByName(saved)
+        rows = trees.where(F.col("version") == version).orderBy("tree_no").select("nodes").collect()
+        return TreeModel([[n.asDict() for n in r.nodes] for r in rows]) if rows else None
+
+    def save_model(self, version: int, model: TreeModel) -> None:
+        rows = [(version * 100_000 + i, version, i, nodes) for i, nodes in enumerate(model.trees)]
+        self.spark.createDataFrame(rows, schemas.MODEL_TREES).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/model_trees")
 
     def _table(self, name: str, schema) -> DataFrame | None:
         path = f"{self.root}/{name}"

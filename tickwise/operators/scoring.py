@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tickwise import schemas
@@ -47,10 +49,11 @@ def served_feature_map(names=schemas.SERVED_FEATURES) -> Column:
 
 
 def model_probability(model, df: DataFrame, features=schemas.MODEL_FEATURES) -> DataFrame:
-    """Apply a fitted ``PipelineModel`` whose first stage assembles ``features``;
-    adds ``p_up``, the probability of class 1."""
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(df.select("*", *[F.col(f).cast("double").alias(f"__f_{f}") for f in features]))
-    return scored.withColumn("p_up", vector_to_array("probability")[1]).drop(
-        "rawPrediction", "probability", "prediction", "features_vec",
-        *[f"__f_{f}" for f in features])
+    """Add ``p_up``, the UP probability by a ``TreeModel``; null features count as 0."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(1 / (1 + np.exp(-shared.value.raw_score(dict(zip(features, columns))))))
+
+    return df.withColumn("p_up", probability(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features]))

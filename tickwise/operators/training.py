@@ -1,12 +1,15 @@
-"""Fit the boosted-tree direction classifier with Spark ML."""
+"""Boosted trees for the direction classifier: fitting, storing and scoring.
+
+The features are few, so a bounded sample of labelled rows fixes the trees;
+they are fitted on binned values in numpy and apply to any number of rows.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tickwise import schemas
@@ -14,10 +17,12 @@ from tickwise import schemas
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosted-tree settings: up to ``rounds`` trees, stopping early when the
-    loss on a validation slice of the training rows stops improving."""
+    """Boosted-tree settings: up to ``rounds`` trees, ending early when the loss
+    on a validation slice of the training rows has not improved for ``patience``
+    rounds. At most ``max_rows`` labelled rows are used, chosen by a hash."""
 
     rounds: int = 200
+    patience: int = 20
     learning_rate: float = 0.05
     max_depth: int = 6
     min_rows_per_leaf: int = 20
@@ -25,38 +30,128 @@ class BoostingParams:
     feature_sampling: float = 0.8
     seed: int = 42
     validation_share: float = 0.1
-    validation_tol: float = 0.0
     max_bins: int = 64
+    max_rows: int = 200_000
+
+
+def _node(feature=None, threshold=None, left=None, right=None, value=None) -> dict:
+    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value}
+
+
+@dataclass
+class TreeModel:
+    """Trees as lists of nodes: a row goes left if its feature is at most the
+    threshold; the leaves' values add up to the log odds of UP."""
+
+    trees: list[list[dict]]
+    gains: dict[str, float] = field(default_factory=dict)
+    rounds_run: int = 0
+
+    def raw_score(self, columns: dict[str, np.ndarray]) -> np.ndarray:
+        n = len(next(iter(columns.values())))
+        total = np.zeros(n)
+        names = list(columns)
+        values = np.stack([np.asarray(columns[c], float) for c in names], 1)
+        for nodes in self.trees:
+            feature = np.array([names.index(x["feature"]) if x["feature"] else -1 for x in nodes])
+            threshold, value = (np.array([x[k] if x[k] is not None else 0.0 for x in nodes]) for k in ("threshold", "value"))
+            left, right = (np.array([x[k] or 0 for x in nodes]) for k in ("left", "right"))
+            at = np.zeros(n, int)
+            while len(inner := np.flatnonzero(feature[at] >= 0)):
+                node = at[inner]
+                low = values[inner, feature[node]] <= threshold[node]
+                at[inner] = np.where(low, left[node], right[node])
+            total += value[at]
+        return total
+
+    def importances(self, features=schemas.MODEL_FEATURES) -> list[tuple[str, float]]:
+        """Each feature's share of the loss its splits removed; the shares sum to 1."""
+        total = sum(self.gains.values())
+        return [(f, self.gains.get(f, 0.0) / total if total else 0.0) for f in features]
+
+
+def _grow(codes: np.ndarray, cuts: list[np.ndarray], gradient: np.ndarray, weight: np.ndarray, names, used,
+          params: BoostingParams, gains: dict[str, float]) -> list[dict]:
+    """One tree, level by level, on binned rows."""
+    bins = params.max_bins
+    nodes, at, level = [_node()], np.zeros(len(codes), int), [0]
+    for depth in range(params.max_depth + 1):
+        place = np.full(len(nodes), -1)
+        place[level] = np.arange(len(level))
+        rows = np.flatnonzero(place[at] >= 0)
+        slot = place[at[rows]]
+        g, h = (np.bincount(slot, x[rows], len(level)) for x in (gradient, weight))
+        best = np.full(len(level), 1e-9)
+        choice = np.full((len(level), 2), -1)
+        for f in used if depth < params.max_depth else ():
+            key = slot * bins + codes[rows, f]
+            sums = [np.bincount(key, x, len(level) * bins).reshape(-1, bins).cumsum(1)
+                    for x in (gradient[rows], weight[rows], np.ones(len(rows)))]
+            gl, hl, nl = sums
+            gain = gl**2 / (hl + 1) + (g[:, None] - gl)**2 / (h[:, None] - hl + 1) - (g**2 / (h + 1))[:, None]
+            gain[(nl < params.min_rows_per_leaf) | (nl[:, -1:] - nl < params.min_rows_per_leaf)] = 0
+            cut = gain[:, : len(cuts[f])].argmax(1) if len(cuts[f]) else np.zeros(len(level), int)
+            value = gain[np.arange(len(level)), cut] if len(cuts[f]) else np.zeros(len(level))
+            better = value > best
+            best[better], choice[better] = value[better], np.stack([np.full(len(level), f), cut], 1)[better]
+        following = []
+        for i, node in enumerate(level):
+            f, cut = choice[i]
+            if f < 0:
+                nodes[node] = _node(value=float(params.learning_rate * g[i] / (h[i] + 1)))
+                continue
+            nodes[node] = _node(names[f], float(cuts[f][cut]), len(nodes), len(nodes) + 1)
+            gains[names[f]] = gains.get(names[f], 0.0) + float(best[i])
+            own = rows[slot == i]
+            at[own] = len(nodes) + (codes[own, f] > cut)
+            following += [len(nodes), len(nodes) + 1]
+            nodes += [_node(), _node()]
+        level = following
+        if not level:
+            break
+    return nodes
 
 
-def build_pipeline(params: BoostingParams = BoostingParams(), features=schemas.MODEL_FEATURES,
-                   label: str = "label", use_validation: bool = True) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in features], outputCol="features_vec",
-                                handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features_vec", labelCol=label, maxIter=params.rounds,
-                        stepSize=params.learning_rate, maxDepth=params.max_depth,
-                        minInstancesPerNode=params.min_rows_per_leaf,
-                        subsamplingRate=params.row_sampling,
-                        featureSubsetStrategy=str(params.feature_sampling), seed=params.seed,
-                        maxBins=params.max_bins, validationTol=params.validation_tol)
-    if use_validation:
-        gbt.setValidationIndicatorCol("__is_validation")
-    return Pipeline(stages=[assembler, gbt])
+def fit_rows(data: pd.DataFrame, label: np.ndarray, params: BoostingParams = BoostingParams()) -> TreeModel:
+    """Fit on the columns of ``data``; a seeded slice of the rows ends the rounds early."""
+    names, label = list(data.columns), np.asarray(label, float)
+    random = np.random.default_rng(params.seed)
+    values = data.to_numpy(float)
+    held = random.random(len(values)) < params.validation_share
+    if held.all() or not held.any():
+        held[:] = False
+    cuts = [np.unique(np.nanquantile(values[:, f], np.linspace(0, 1, params.max_bins + 1)[1:-1]))
+            for f in range(len(names))]
+    codes = np.stack([np.searchsorted(c, values[:, f]) for f, c in enumerate(cuts)], 1)
+    share = np.clip(label[~held].mean(), 1e-6, 1 - 1e-6)
+    model = TreeModel([[_node(value=float(np.log(share / (1 - share))))]])
+    score = np.full(len(values), model.trees[0][0]["value"])
+    best, best_trees, gains_at_best = np.inf, 1, {}
+    for _ in range(params.rounds):
+        p = 1 / (1 + np.exp(-score))
+        rows = np.flatnonzero(~held & (random.random(len(values)) < params.row_sampling))
+        used = random.permutation(len(names))[: max(1, round(params.feature_sampling * len(names)))]
+        tree = _grow(codes[rows], cuts, (label - p)[rows], (p * (1 - p))[rows], names, used, params, model.gains)
+        model.trees.append(tree)
+        score += TreeModel([tree]).raw_score({c: values[:, f] for f, c in enumerate(names)})
+        model.rounds_run += 1
+        if held.any():
+            signed = np.where(label[held] == 1, -score[held], score[held])
+            loss = float(np.logaddexp(0, signed).mean())
+            if loss < best:
+                best, best_trees, gains_at_best = loss, len(model.trees), dict(model.gains)
+            elif len(model.trees) - best_trees >= params.patience:
+                break
+    if held.any() and best_trees > 1:
+        model.trees, model.gains = model.trees[:best_trees], gains_at_best
+    return model
 
 
 def fit(train: DataFrame, params: BoostingParams = BoostingParams(), features=schemas.MODEL_FEATURES,
-        label: str = "label") -> PipelineModel:
-    """Fit on ``train``; a seeded hash slice of it is the early-stopping set."""
-    cols = [F.col(f).cast("double").alias(f"__f_{f}") for f in features]
-    slice_ = (F.abs(F.xxhash64(F.lit(params.seed + 1), *[F.col(c) for c in train.columns])) % 1000
-              < int(params.validation_share * 1000))
-    data = train.select(*cols, F.col(label).cast("double").alias(label), slice_.alias("__is_validation"))
-    return build_pipeline(params, features, label, use_validation=params.validation_share > 0).fit(data)
-
-
-def feature_importances(model: PipelineModel, features=schemas.MODEL_FEATURES) -> list[tuple[str, float]]:
-    """``(feature, importance)`` pairs; importances are non-negative and sum to 1."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray()
-    total = float(sum(imp))
-    return [(f, (float(v) / total) if total > 0 else 0.0) for f, v in zip(features, imp)]
+        label: str = "label") -> TreeModel:
+    """Fit on ``train``, or on its ``max_rows`` rows with the smallest hashes."""
+    columns = [F.col(f).cast("double").alias(f) for f in features]
+    order = F.xxhash64(F.lit(params.seed), *[F.col(c) for c in train.columns])
+    rows = (train.select(*columns, F.col(label).cast("int").alias("__label"), order.alias("__order"))
+            .orderBy("__order", *features, "__label").limit(params.max_rows).toPandas())
+    return fit_rows(rows[list(features)], rows["__label"].to_numpy(), params)

@@ -25,12 +25,13 @@ def stage_history(spark: SparkSession, folder: str, rejects: str | None = None)
 def production_model(spark: SparkSession, folder: str) -> DataFrame:
     """Versions newest first with ``serving`` marking the single Production one.
 
-    ``lifecycle.validate_serving`` on the result raises when none is in
-    Production; the listing itself is always returned.
+    Raises ``lifecycle.NoProductionModel`` when no version is in Production.
     """
     t = Tables(spark, folder)
-    return lifecycle.production_listing(t.model_versions,
-                                        lifecycle.replay_stages(t.stage_changes, t.model_versions))
+    listing = lifecycle.production_listing(t.model_versions,
+                                           lifecycle.replay_stages(t.stage_changes, t.model_versions))
+    lifecycle.validate_serving(listing)
+    return listing
 
 
 def promotion_gate(spark: SparkSession, folder: str, threshold: float = 0.0) -> DataFrame:

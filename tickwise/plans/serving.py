@@ -7,10 +7,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise import schemas
-from tickwise.operators import lifecycle, scoring, store
+from tickwise.operators import scoring, store
 from tickwise.operators.registry import Registry
-from tickwise.operators import training
-from tickwise.plans.training import current_stages, fitted_classifier
+from tickwise.plans.training import current_stages
 from tickwise.session import job_folder
 from tickwise.sources.tables import Tables
 
@@ -25,7 +24,8 @@ def scored_requests(spark: SparkSession, folder: str, whitelist=schemas.DEFAULT_
     if rejects:
         v.where(~F.col("valid")).drop("symbol_norm", "valid").write.mode("overwrite").parquet(rejects)
     valid = v.where("valid").select("request_id", "requested_at", F.col("symbol_norm").alias("symbol_in"))
-    looked = store.online_features_at(valid, t.feature_log, F.col("symbol_in"))
+    history = t.feature_log.where(F.col("symbol").isin(*whitelist))  # no other symbol is asked for
+    looked = store.online_features_at(valid, history, F.col("symbol_in"))
     return looked.drop("symbol_in").withColumnRenamed("symbol_key", "symbol")
 
 
@@ -43,18 +43,17 @@ def production_version(spark: SparkSession, folder: str, registry: Registry | No
     return int(row["version"]) if row else None
 
 
-def ensure_production_model(spark: SparkSession, folder: str, registry: Registry):
-    """The Production version and its model, fitting and saving the model
-    from the feature history when the registry has no artifact for it."""
+def production_trees(spark: SparkSession, folder: str, registry: Registry | None = None):
+    """The Production version and its saved trees; ``(None, None)`` when none can serve.
+
+    Versions, stage changes and trees are those of the folder's tables, with
+    what later training runs added to ``registry``.
+    """
     version = production_version(spark, folder, registry)
     if version is None:
-        raise lifecycle.NoProductionModel("no model version is in Production")
-    model = registry.load_model(version)
-    if model is None:
-        _, fitted = fitted_classifier(spark, folder, training.BoostingParams(), need_rows=False)
-        registry.save_model(version, fitted)
-        model = registry.load_model(version)
-    return version, model
+        return None, None
+    model = (registry or Registry(spark, job_folder(spark, "registry"))).load_model(version, Tables(spark, folder).model_trees)
+    return (version, model) if model else (None, None)
 
 
 def _model_calls(scored: DataFrame, model, version: int) -> DataFrame:
@@ -66,8 +65,9 @@ def _model_calls(scored: DataFrame, model, version: int) -> DataFrame:
 def model_score(spark: SparkSession, folder: str, registry: str | None = None,
                 whitelist=schemas.DEFAULT_WHITELIST) -> DataFrame:
     """Predictions of the Production classifier on the requests' online features."""
-    reg = Registry(spark, registry or job_folder(spark, "registry", "shared"))
-    version, model = ensure_production_model(spark, folder, reg)
+    version, model = production_trees(spark, folder, Registry(spark, registry) if registry else None)
+    if model is None:
+        return rule_score(spark, folder, whitelist)
     calls = _model_calls(scored_requests(spark, folder, whitelist), model, version)
     return calls.select("request_id", "symbol", "prediction", "confidence", "probability",
                         scoring.served_feature_map().alias("features"),
@@ -83,8 +83,7 @@ def predictions(spark: SparkSession, folder: str, registry: Registry | None,
     """
     scored = scored_requests(spark, folder, whitelist, rejects)
     started = time.perf_counter()
-    version = production_version(spark, folder, registry) if registry else None
-    model = registry.load_model(version) if (registry and version is not None) else None
+    version, model = production_trees(spark, folder, registry)
     if model is not None:
         calls = _model_calls(scored, model, version)
         latency = (time.perf_counter() - started) * 1000.0

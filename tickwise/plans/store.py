@@ -11,7 +11,7 @@ from tickwise.functions.symbols import unicode_upper
 from tickwise.functions.timeparse import seconds_between
 from tickwise.operators import store
 from tickwise.session import job_folder
-from tickwise.sources.tables import Tables
+from tickwise.sources.tables import Tables, table_path
 
 # End of the stored history; the default "now" of the point-in-time reports.
 DEFAULT_AS_OF = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -24,7 +24,14 @@ def feature_history_scan(spark: SparkSession, folder: str, start: datetime | Non
 
 
 def feature_view_select(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's ordered five-feature vector per history row."""
+    """The model's ordered five-feature vector per history row.
+
+    Raises ``ValueError`` when the stored history lacks one of the features,
+    which a declared schema would read as nulls.
+    """
+    stored = spark.read.parquet(table_path(folder, "feature_log")).columns
+    if missing := [f for f in schemas.MODEL_FEATURES if f not in stored]:
+        raise ValueError(f"the feature history has no column {', '.join(missing)}")
     return store.select_view(Tables(spark, folder).feature_log)
 
 

@@ -87,28 +87,10 @@ def _split_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     return split.stratified_split(_labels(spark, folder), seed=seed, hash_cols=SPLIT_HASH_COLS)
 
 
-_FITTED: dict = {}
-
-
-def fitted_classifier(spark: SparkSession, folder: str, params: training.BoostingParams, need_rows: bool = True):
-    """Split rows (when asked for) and the fitted classifier for ``(folder, params)``.
-
-    The fit is seeded and deterministic, so one session fits it once: the
-    model is saved under the checkpoint folder and loaded by later jobs.
-    """
-    from pyspark.ml import PipelineModel
-    key = (spark.sparkContext.applicationId, folder, params)
-    path = _FITTED.get(key)
-    if path is not None and not need_rows:
-        return None, PipelineModel.load(path)
+def fitted_classifier(spark: SparkSession, folder: str, params: training.BoostingParams):
+    """Split rows and a classifier fitted on the folder's current training rows."""
     rows = _split_rows(spark, folder, params.seed).checkpoint()
-    if path is not None:
-        return rows, PipelineModel.load(path)
-    model = training.fit(rows.where(F.col("split") == "train"), params)
-    path = job_folder(spark, "fitted_direction_model")
-    model.write().overwrite().save(path)
-    _FITTED[key] = path
-    return rows, model
+    return rows, training.fit(rows.where(F.col("split") == "train"), params)
 
 
 def train_classifier(spark: SparkSession, folder: str,
@@ -119,7 +101,7 @@ def train_classifier(spark: SparkSession, folder: str,
     The fitted model is saved under ``out``.
     """
     rows, model = fitted_classifier(spark, folder, params)
-    model.write().overwrite().save(out or job_folder(spark, "direction_model"))
+    Registry(spark, out or job_folder(spark, "direction_model")).save_model(0, model)
     test = scoring.model_probability(model, rows.where(F.col("split") == "test"))
     return test.select("symbol", "computed_at", "label", F.col("p_up").alias("probability"))
 
@@ -127,9 +109,8 @@ def train_classifier(spark: SparkSession, folder: str,
 def feature_importance(spark: SparkSession, folder: str,
                        params: training.BoostingParams = training.BoostingParams()) -> DataFrame:
     """Relative importance of each model feature in the fitted classifier."""
-    _, model = fitted_classifier(spark, folder, params, need_rows=False)
-    pairs = training.feature_importances(model)
-    df = spark.createDataFrame(pairs, "feature string, importance double")
+    _, model = fitted_classifier(spark, folder, params)
+    df = spark.createDataFrame(model.importances(), "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
     return df.withColumn("importance_rank", rank.cast("int"))
 
@@ -156,7 +137,7 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
     versions, changes, stages = current_stages(spark, folder, reg)
     run_id = uuid.uuid4().hex
     now = now or datetime.now(timezone.utc)
-    rows, model = fitted_classifier(spark, folder, params)
+    rows = _split_rows(spark, folder, params.seed).checkpoint()
     counts = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                       F.count_if(F.col("split") == "test").alias("n_test"),
                       F.avg(F.col("label").cast("double")).alias("up_share"),
@@ -170,11 +151,15 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
               "accuracy double, champion_version bigint, champion_auc double, improvement double, "
               "promoted boolean")
     if counts["n_classes"] is None or counts["n_classes"] < 2 or counts["n_test"] == 0:
-        return spark.createDataFrame([(run_id, version, counts["n_train"], counts["n_test"], counts["up_share"],
-                                       None, None, champion_version, champion_auc, None, False)], schema)
+        run = spark.createDataFrame([(run_id, version, counts["n_train"], counts["n_test"], counts["up_share"],
+                                      None, None, champion_version, champion_auc, None, False)], schema)
+        reg.append_run(_run_record(run, "insufficient_data", params))
+        return run
+    model = training.fit(rows.where(F.col("split") == "train"), params)
     test = scoring.model_probability(model, rows.where(F.col("split") == "test"))
     auc = evaluation.roc_auc(test.withColumnRenamed("p_up", "score")).first()["auc"]
-    accuracy = test.agg(F.avg(((F.col("p_up") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
+    calls = evaluation.confusion_metrics(test.withColumn("predicted", (F.col("p_up") >= 0.5).cast("int"))).first()
+    accuracy = calls["accuracy"]
     improvement = (auc or 0.0) - champion_auc
     promoted = improvement >= 0
     reg.save_model(version, model)
@@ -185,10 +170,20 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
     reg.request_stage(changes, version, "Production" if promoted else "Staging", now)
     run = spark.createDataFrame([(run_id, version, counts["n_train"], counts["n_test"], counts["up_share"],
                                   auc, accuracy, champion_version, champion_auc, improvement, promoted)], schema)
-    reg.append_run(run.withColumn("params", F.lit(repr(params))))
+    reg.append_run(_run_record(run, "ok", params, calls.asDict(), dict(model.importances())))
     return run
 
 
+def _run_record(run: DataFrame, status: str, params: training.BoostingParams, metrics: dict | None = None,
+                importances: dict[str, float] | None = None) -> DataFrame:
+    """A run's row in the run table: its result, settings, further metrics and importances."""
+    more = {name: F.lit((metrics or {}).get(name)).cast("double") for name in ("precision_up", "recall_up", "f1_up")}
+    pairs = [F.lit(x) for pair in (importances or {}).items() for x in pair]
+    shares = F.create_map(*pairs) if pairs else F.lit(None)
+    return run.withColumns({**more, "importances": shares.cast("map<string,double>"), "status": F.lit(status),
+                            "params": F.lit(repr(params))})
+
+
 # DuckDB statements of the labelled training rows and the rule's metrics.
 NEXT_AVG_PRICE_SQL = """
 SELECT symbol, computed_at, avg_price_5m,

@@ -39,6 +39,11 @@ MODEL_VERSIONS = _struct(("version", L), ("run_id", S),
                          ("creation_timestamp", L), ("status", S),
                          ("roc_auc", D), ("accuracy", D), ("n_samples", L))
 
+# Boosted trees of the registered versions, one row per tree; node 0 is the root.
+MODEL_TREES = _struct(("tree_id", L), ("version", L), ("tree_no", I),
+                      ("nodes", T.ArrayType(_struct(("feature", S), ("threshold", D), ("left", I),
+                                                    ("right", I), ("value", D)))))
+
 STAGE_CHANGES = _struct(("change_id", L), ("version", L), ("stage", S),
                         ("changed_at", TS))
 
@@ -51,6 +56,7 @@ TABLES = {
     "prediction_log": PREDICTION_LOG,
     "api_calls": API_CALLS,
     "model_versions": MODEL_VERSIONS,
+    "model_trees": MODEL_TREES,
     "stage_changes": STAGE_CHANGES,
 }
 

@@ -17,6 +17,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .parquet(path))
 
 
+def append_new(df: DataFrame, path: str, partition_col: str, key: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        held = spark.read.schema(df.schema).parquet(path).select(key)
+        df = df.join(held, key, "left_anti").select(df.columns)
+    df.write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def write_feature_history(spark: SparkSession, features: DataFrame, out: str | None,
                           job: str = "feature_history") -> DataFrame:
     """Write feature rows partitioned by the UTC date of ``computed_at``; read back."""

@@ -105,7 +105,7 @@ def feature_stream(spark: SparkSession, folder: str, out: str | None = None, pla
         hist = batch.withColumn("computed_date", utc_date(F.col("computed_at"))).persist()
         hist.write.mode("overwrite").partitionBy("computed_date").parquet(
             f"{root}/feature_history/batch={batch_id}")
-        written = batch.sparkSession.read.parquet(f"{root}/feature_history/batch={batch_id}")
+        written = batch.sparkSession.read.schema(hist.schema).parquet(f"{root}/feature_history/batch={batch_id}")
         store.upsert_snapshot(batch.sparkSession, store.online_rows(written), f"{root}/online")
         hist.unpersist()
 
@@ -157,11 +157,11 @@ def stream_predict(spark: SparkSession, folder: str, registry: str | None = None
     appends predictions to ``prediction_log/batch=N`` and invalid requests to
     ``rejects/batch=N``.
     """
-    from tickwise.plans.serving import production_version
+    from tickwise.plans.serving import production_trees
     root = out or job_folder(spark, "stream_predict")
     reg = Registry(spark, registry) if registry else None
     requests = read_stream(spark, folder, "score_requests", max_files_per_trigger)
-    history = Tables(spark, folder).feature_log
+    history = Tables(spark, folder).feature_log.where(F.col("symbol").isin(*whitelist))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         v = store.validate_symbols(batch, whitelist)
@@ -177,8 +177,7 @@ def stream_predict(spark: SparkSession, folder: str, registry: str | None = None
             f"INTERVAL {store.ONLINE_TTL_S} SECONDS")) & (F.col("computed_at") <= F.lit(bounds["hi"])))
         looked = store.online_features_at(valid, recent, F.col("symbol_in")).drop("symbol_in") \
             .withColumnRenamed("symbol_key", "symbol")
-        version = production_version(spark, folder, reg) if reg else None
-        model = reg.load_model(version) if (reg and version is not None) else None
+        version, model = production_trees(spark, folder, reg)
         if model is not None:
             calls = scoring.calls_from_probability(scoring.model_probability(model, looked), F.col("p_up")) \
                 .withColumn("model_ver", F.lit(f"v{version}"))
