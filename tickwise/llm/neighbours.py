@@ -92,7 +92,7 @@ def search(forest: list[Tree], query: np.ndarray, leaves: int) -> list[int]:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(column), -1)
+    return values.astype(np.float64).reshape(len(column), len(values) // max(1, len(column)))
 
 
 def _nearest(k: int):

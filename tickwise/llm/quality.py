@@ -32,6 +32,8 @@ _CLASSES = {
 
 def measures(column: pa.Array) -> np.ndarray:
     """One row of measures for each text; all 0 for a text without words."""
+    if not len(column):
+        return np.zeros((0, len(_CLASSES) + 4))
     data, at = text_bytes(column)
     words = words_of(column, WHITE_SPACE)
     length, size = words.count(), np.maximum(np.diff(at), 1)
@@ -92,8 +94,10 @@ def train(texts: list[str], good: np.ndarray, pairs: int = 20_000, steps: int =
         model.weight += rate * (lost @ difference / pairs - 1e-3 * model.weight)
     rank = table @ model.weight
     cuts = np.quantile(rank[~good], np.linspace(0, 1, 201))
-    loss = [2 * (rank[good] < c).mean() + (rank[~good] >= c).mean() for c in cuts]
-    model.cut = float(cuts[int(np.argmin(loss))])
+    loss = [2 * (rank[good] <= c).mean() + (rank[~good] > c).mean() for c in cuts]
+    cut = cuts[int(np.argmin(loss))]
+    above = rank[rank > cut]  # part the two in the middle of the gap
+    model.cut = float((cut + above.min()) / 2 if len(above) else cut)
     return model
 
 
