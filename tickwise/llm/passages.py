@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,29 +63,45 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             _occurrences(words_of(part["text"], WHITE_SPACE), window) for part in slices(batch, "text"))])
 
     shared = spark.sparkContext.broadcast(repeated_hashes(text, count, text_bytes_total(text, "text") // 40))
-    schema = pa.schema([("h1", pa.int64()), ("h2", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
+    schema = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("doc_id", pa.int64()), ("place", pa.int64()),
+                        ("later", pa.bool_())])
+
+    def windows(part: pa.RecordBatch) -> list[np.ndarray]:
+        words = words_of(part["text"], WHITE_SPACE)
+        starts, anchor, _, hashes = _anchors(words, window)
+        at = starts[shared.value(hashes)[anchor]]
+        row = words.text_of(at)
+        key = part["text_key"].to_numpy(zero_copy_only=False)[row].astype(np.int64)
+        return [words.run_hashes(at, window), words.run_hashes(at, window, second=True) >> np.uint64(32), row,
+                (key << 32) + at - words.first[row]]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats = shared.value
         for batch in batches:
+            first, found = 0, []
             for part in slices(batch, "text"):
-                words = words_of(part["text"], WHITE_SPACE)
-                starts, anchor, _, hashes = _anchors(words, window)
-                at = starts[repeats(hashes)[anchor]]
-                row = words.text_of(at)
-                key = part["text_key"].to_numpy(zero_copy_only=False)[row].astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.run_hashes(at, window).view(np.int64)),
-                     pa.array(words.run_hashes(at, window, second=True).view(np.int64)),
-                     part["doc_id"].take(pa.array(row)), pa.array((key << 32) + at - words.first[row])],
-                    schema=schema)
+                found.append(windows(part))
+                found[-1][2] += first
+                first += part.num_rows
+            if not found:
+                continue
+            h1, h2, row, place = (np.concatenate(c) for c in zip(*found))
+            ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[row]
+            order = np.lexsort((place, ids, h1))
+            h1, h2, row, place, ids = (x[order] for x in (h1, h2, row, place, ids))
+            # Of equal windows in a batch only the first is compared further, so a
+            # very common one stays a small group; the others are dealt out evenly.
+            later = np.zeros(len(h1), bool)
+            later[1:] = (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1]) & ((ids[1:] != ids[:-1]) | (place[1:] != place[:-1]))
+            h1 = np.where(later, place.astype(np.uint64), h1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(h1.view(np.int64)), pa.array(h2.astype(np.uint32).view(np.int32)),
+                 batch["doc_id"].take(pa.array(row)), pa.array(place), pa.array(later)], schema=schema)
 
     found = docs.select("doc_id", "text", "text_key").mapInArrow(
-        candidates, "h1 long, h2 long, doc_id long, place long")
+        candidates, "h1 long, h2 int, doc_id long, place long, later boolean")
     place = F.struct("doc_id", "place")
-    first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first < last").select("h1", "h2", "first")
-    later = found.join(first, ["h1", "h2"]).where(F.struct("doc_id", "place") > F.col("first"))
+    first = F.min(F.when(~F.col("later"), place)).over(Window.partitionBy("h1", "h2"))
+    later = found.withColumn("first", first).where(F.col("later") | (place > F.col("first")))
     return later.select("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"),
                         F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("start"))
 
