@@ -62,7 +62,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return np.concatenate([np.zeros(0, np.uint64), *(
             _occurrences(words_of(part["text"], WHITE_SPACE), window) for part in slices(batch, "text"))])
 
-    shared = spark.sparkContext.broadcast(repeated_hashes(text, count, text_bytes_total(text, "text") // 40))
+    shared = spark.sparkContext.broadcast(repeated_hashes(text, count, text_bytes_total(text, "text") // 40, cells=16))
     schema = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("doc_id", pa.int64()), ("place", pa.int64()),
                         ("later", pa.bool_())])
 
@@ -89,10 +89,10 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             order = np.lexsort((place, ids, h1))
             h1, h2, row, place, ids = (x[order] for x in (h1, h2, row, place, ids))
             # Of equal windows in a batch only the first is compared further, so a
-            # very common one stays a small group; the others are dealt out evenly.
+            # very common one stays a small group; the others are dealt out by text.
             later = np.zeros(len(h1), bool)
             later[1:] = (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1]) & ((ids[1:] != ids[:-1]) | (place[1:] != place[:-1]))
-            h1 = np.where(later, place.astype(np.uint64), h1)
+            h1, h2 = np.where(later, (place >> 32).astype(np.uint64), h1), np.where(later, 0, h2)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(h1.view(np.int64)), pa.array(h2.astype(np.uint32).view(np.int32)),
                  batch["doc_id"].take(pa.array(row)), pa.array(place), pa.array(later)], schema=schema)
