@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.llm.sketch import repeated_hashes, text_bytes_total
-from tickwise.llm.words import WHITE_SPACE, Words, slices, words_of
+from tickwise.llm.words import WHITE_SPACE, Words, mix, slices, words_of
 
 WINDOW = 20
 _ANCHOR = 8
@@ -63,16 +63,17 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             _occurrences(words_of(part["text"], WHITE_SPACE), window) for part in slices(batch, "text"))])
 
     shared = spark.sparkContext.broadcast(repeated_hashes(text, count, text_bytes_total(text, "text") // 40, cells=16))
-    schema = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("doc_id", pa.int64()), ("place", pa.int64()),
-                        ("later", pa.bool_())])
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("later", pa.bool_()),
+                        ("hashes", pa.list_(pa.int64()))])
 
     def windows(part: pa.RecordBatch) -> list[np.ndarray]:
         words = words_of(part["text"], WHITE_SPACE)
         starts, anchor, _, hashes = _anchors(words, window)
-        at = starts[shared.value(hashes)[anchor]]
+        chosen = shared.value(hashes)[anchor]
+        at = starts[chosen]
         row = words.text_of(at)
         key = part["text_key"].to_numpy(zero_copy_only=False)[row].astype(np.int64)
-        return [words.run_hashes(at, window), words.run_hashes(at, window, second=True) >> np.uint64(32), row,
+        return [words.run_hashes(at, window, second=True), hashes[anchor[chosen]], row,
                 (key << 32) + at - words.first[row]]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,23 +85,33 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 first += part.num_rows
             if not found:
                 continue
-            h1, h2, row, place = (np.concatenate(c) for c in zip(*found))
+            h, anchor, row, place = (np.concatenate(c) for c in zip(*found))
             ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[row]
-            order = np.lexsort((place, ids, h1))
-            h1, h2, row, place, ids = (x[order] for x in (h1, h2, row, place, ids))
             # Of equal windows in a batch only the first is compared further, so a
-            # very common one stays a small group; the others are dealt out by text.
-            later = np.zeros(len(h1), bool)
-            later[1:] = (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1]) & ((ids[1:] != ids[:-1]) | (place[1:] != place[:-1]))
-            h1, h2 = np.where(later, (place >> 32).astype(np.uint64), h1), np.where(later, 0, h2)
+            # very common one stays a small group; the others are dealt out by document.
+            order = np.lexsort((place, ids, anchor, h))
+            h_, anchor_, ids_, place_ = (x[order] for x in (h, anchor, ids, place))
+            later = np.zeros(len(h), bool)
+            later[order[1:]] = ((h_[1:] == h_[:-1]) & (anchor_[1:] == anchor_[:-1])
+                                & ((ids_[1:] != ids_[:-1]) | (place_[1:] != place_[:-1])))
+            anchor = np.where(later, mix(ids.view(np.uint64) ^ (place >> 32).view(np.uint64)), anchor)
+            h = np.where(later, np.uint64(0), h)
+            # Neighbouring windows with one anchor travel as one row.
+            cut = np.ones(len(h), bool)
+            cut[1:] = ((anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
+                       | (later[1:] != later[:-1]))
+            at = np.flatnonzero(cut)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(h1.view(np.int64)), pa.array(h2.astype(np.uint32).view(np.int32)),
-                 batch["doc_id"].take(pa.array(row)), pa.array(place), pa.array(later)], schema=schema)
-
-    found = docs.select("doc_id", "text", "text_key").mapInArrow(
-        candidates, "h1 long, h2 int, doc_id long, place long, later boolean")
+                [pa.array(anchor[at].view(np.int64)), batch["doc_id"].take(pa.array(row[at])), pa.array(place[at]),
+                 pa.array(later[at]), pa.ListArray.from_arrays(pa.array(np.append(at, len(h)).astype(np.int32)),
+                                                               pa.array(h.view(np.int64)))], schema=schema)
+
+    runs = docs.select("doc_id", "text", "text_key").mapInArrow(
+        candidates, "anchor long, doc_id long, place long, later boolean, hashes array<long>").repartition("anchor")
+    found = (runs.select("anchor", "doc_id", "later", "place", F.posexplode("hashes").alias("i", "hash"))
+             .withColumn("place", F.col("place") + F.col("i")))
     place = F.struct("doc_id", "place")
-    first = F.min(F.when(~F.col("later"), place)).over(Window.partitionBy("h1", "h2"))
+    first = F.min(F.when(~F.col("later"), place)).over(Window.partitionBy("anchor", "hash"))
     later = found.withColumn("first", first).where(F.col("later") | (place > F.col("first")))
     return later.select("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"),
                         F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("start"))
