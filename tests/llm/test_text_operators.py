@@ -10,10 +10,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tickwise.llm import decontaminate, encoding, jaccard, lines, passages, token_counts
+from tickwise.llm.words import NOT_ALPHANUMERIC, words_of, words_of_texts
 from tickwise.llm.jobs import tokenizer_path
 
 SCHEMA = "doc_id long, text string, score double, n_words string, starts int"  # with names that the operators use
@@ -167,3 +169,11 @@ def test_null_and_repeated_ids_and_empty_tables(spark, docs):
     cut = {(r.doc_id, r.n_words): r.n_removed for r in passages.remove_repeated_passages(odd).collect()}
     n = len(text.split())
     assert cut == {(None, n): 0, (1, n): n, (1, 1): 0, (2, 0): 0}
+
+
+def test_texts_read_in_parts_give_the_same_words():
+    texts = ["", "One two", None, "x" * 300_000 + " end", "été 2 one", ""] * 3
+    whole = words_of(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
+    parts = words_of_texts(texts, NOT_ALPHANUMERIC, lower=True)
+    for name in ("data", "start", "end", "first", "hash"):
+        assert (getattr(whole, name) == getattr(parts, name)).all(), name

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.samples import labelled_sample
-from tickwise.llm.words import NOT_ALPHANUMERIC, Words, slices, words_of
+from tickwise.llm.words import NOT_ALPHANUMERIC, Words, slices, words_of, words_of_texts
 
 #: Labelled toxic documents that training reads at most, and half the number of clean ones.
 SAMPLE = 1500
@@ -113,7 +113,7 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 2, steps: int = 30, r
     and every text scores that label's side of one half.
     """
     toxic = np.asarray(toxic, bool)
-    words = words_of(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
+    words = words_of_texts(texts, NOT_ALPHANUMERIC, lower=True)
     if toxic.all() or not toxic.any() or not len(words.hash):
         return ToxicityModel(np.zeros(_BUCKETS), 3.0 if len(toxic) and toxic.all() else -3.0)
     _, one, kind = np.unique(words.hash, return_index=True, return_inverse=True)

@@ -147,3 +147,18 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[
         to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
         yield batch.slice(row, to - row)
         row = to
+
+
+def words_of_texts(texts: list[str], separators: frozenset[int], lower: bool = False) -> Words:
+    """``words_of`` for many texts, a few at a time, so that only the words themselves take memory."""
+    column = pa.array(texts, pa.string())
+    parts = [words_of(part["text"], separators, lower)
+             for part in slices(pa.RecordBatch.from_arrays([column], names=["text"]), "text")]
+    if not parts:
+        return words_of(column, separators, lower)
+    byte = np.cumsum([0, *(len(w.data) for w in parts)])
+    word = np.cumsum([0, *(len(w.hash) for w in parts)])
+    return Words(np.concatenate([w.data for w in parts]), np.concatenate([w.start + b for w, b in zip(parts, byte)]),
+                 np.concatenate([w.end + b for w, b in zip(parts, byte)]),
+                 np.concatenate([*(w.first[:-1] + n for w, n in zip(parts, word)), word[-1:]]),
+                 np.concatenate([w.hash for w in parts]))
