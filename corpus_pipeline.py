@@ -28,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that stand earlier in the corpus."""
-    return _with_length(lines.remove_repeated_lines(docs).select(docs.columns))
+    return _with_length(lines.remove_repeated_lines(docs, changed=lines.CHANGED_WORDS).select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -156,6 +156,33 @@ def test_lines_within_the_edits_go(spark, edits):
     assert {x.doc_id: x.text for x in got} == want
 
 
+def test_lines_with_changed_words_go(spark):
+    r = random.Random(4)
+    word = lambda: "".join(r.choices("abcdefgh", k=r.randint(2, 9)))
+    base = [[word() for _ in range(n)] for n in (5, 7, 8, 9, 23, 24, 25, 47, 48, 50, 90)]
+
+    def changed(words, n):
+        words = list(words)
+        for _ in range(n):
+            at = r.randrange(len(words))
+            words[at:at + 1] = r.choice([[word()], [word()], [], [words[at], word()]])
+        return words
+
+    rows = [(i, " ".join(changed(r.choice(base), r.randint(0, 4)))) for i in range(150)]
+    allowed = lambda n: max([k for least, k in lines.CHANGED_WORDS if n >= least], default=0)
+
+    def near(a, b):
+        x, y = a.split(" "), b.split(" ")
+        most = allowed(min(len(x), len(y)))
+        return a == b or abs(len(a) - len(b)) <= 1 and distance(a, b) <= 1 and min(len(a), len(b)) >= 24 or (
+            abs(len(x) - len(y)) <= most and distance(x, y) <= most)
+
+    want = {i for i, text in rows if any(near(text, other) for _, other in rows[:i])}
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"),
+                                      changed=lines.CHANGED_WORDS).where("n_removed > 0").collect()
+    assert {x.doc_id for x in got} == want and 20 < len(want) < 130
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark, docs):
     text = documents()[2][1] + " " + " ".join(map(str, range(40)))
     odd = spark.createDataFrame([(None, text), (None, text), (1, text), (1, "other"), (2, None)], "doc_id long, text string")

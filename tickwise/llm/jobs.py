@@ -47,8 +47,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand earlier in the corpus, up to an edit."""
-    return lines.remove_repeated_lines(table(spark, folder, "documents")).select(
+    """Every document without the lines that stand earlier in the corpus, up to an edit or a few changed words."""
+    return lines.remove_repeated_lines(table(spark, folder, "documents"), changed=lines.CHANGED_WORDS).select(
         "doc_id", "text", "n_lines", "n_removed")
 
 

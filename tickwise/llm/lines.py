@@ -5,10 +5,14 @@ that distance holds at least one segment unchanged, and not far from its place.
 Segments are indexed under the line's length; each line looks up only those of
 its own substrings that can still lie on the way to an allowed distance. Lines
 that meet in the index are compared with a banded bit-parallel edit distance.
+
+The same is done with words in place of characters: a changed word is many
+edits but one change, and longer lines may have more of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,8 @@ from tickwise.llm.storage import saved
 EDITS = 1
 #: Shorter lines must be equal to count as one: an edit there is a different line.
 SHORTEST = 24
+#: From so many words on, lines count as one if so many words are changed, added or left out.
+CHANGED_WORDS = ((8, 1), (24, 2), (48, 3))
 _LETTERS = "eanrtios"
 
 
@@ -35,28 +41,49 @@ def _key(size: Column, i: int, piece: Column) -> Column:
     return F.xxhash64(size, F.lit(i), piece)
 
 
-def indexed(line: Column, edits: int) -> list[Column]:
-    """The keys of a line's segments."""
-    size = F.char_length(line)
-    return [_key(size, i, F.substring(line, *_segment(size, edits, i))) for i in range(edits + 1)]
+def _indexed(size: Column, piece: Callable[[Column, Column], Column], edits: int) -> list[Column]:
+    """The keys of a line's segments; ``piece`` cuts one out by its start and length."""
+    return [_key(size, i, piece(*_segment(size, edits, i))) for i in range(edits + 1)]
 
 
-def probed(line: Column, edits: int) -> list[Column]:
-    """The keys under which a line finds all lines within ``edits`` that are not longer.
+def _probed(size: Column, piece: Callable[[Column, Column], Column], edits: int) -> list[tuple[int, Column]]:
+    """The keys under which a line finds all lines within ``edits`` that are not longer, and how much shorter those are.
 
     With ``i`` segments before the matching one unmatched, at most ``i`` edits
     lie before it and ``edits - i`` after it; that bounds its shift.
     """
-    size, keys = F.char_length(line), []
+    keys = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             start, length = _segment(size - shorter, edits, i)
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [_key(size - shorter, i, F.substring(line, start + shift, length))
+            keys += [(shorter, _key(size - shorter, i, piece(start + shift, length)))
                      for shift in range(low, high + 1)]
     return keys
 
 
+def indexed(line: Column, edits: int) -> list[Column]:
+    """The keys of a line's segments of characters."""
+    return _indexed(F.char_length(line), lambda start, length: F.substring(line, start, length), edits)
+
+
+def probed(line: Column, edits: int) -> list[Column]:
+    """The keys under which a line finds all lines within ``edits`` characters that are not longer."""
+    found = _probed(F.char_length(line), lambda start, length: F.substring(line, start, length), edits)
+    return [key for _, key in found]
+
+
+def _word_keys(words: Column, changed: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
+    """Keys of a line's segments of hashed words, and those to look up; the shorter line tells how many words may change."""
+    size, own, others = F.size(words), [], []
+    for (least, edits), (above, _) in zip(changed, [*changed[1:], (1 << 30, 0)]):
+        cut = lambda start, length: F.slice(words, start.cast("int"), length.cast("int"))
+        own += [F.when(size.between(least, above - 1), key) for key in _indexed(size, cut, edits)]
+        others += [F.when((size - shorter).between(least, above - 1), key)
+                   for shorter, key in _probed(size, cut, edits)]
+    return F.array_compact(F.array(*own)), F.array_compact(F.array(*others))
+
+
 def letter_counts(line: Column) -> Column:
     """How often each common letter occurs, up to 127, one byte each."""
     counts = (F.least(F.lit(127), F.char_length(line) - F.char_length(F.replace(line, F.lit(letter))))
@@ -70,10 +97,15 @@ def _counts_near(a: str, b: str, edits: int) -> Column:
     return F.expr(f"{' + '.join(gaps)} <= {2 * edits}")
 
 
-def within(a: str, b: str, edits: int) -> Column:
-    """Whether the edit distance of two columns of letters is at most ``edits``.
+def _word_marks(hashes: str) -> Column:
+    """For each of 64 groups of words, whether a line has an odd number of them: a changed word turns two bits at most."""
+    return F.expr(f"aggregate({hashes}, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+
+
+def within(a: str, b: str, edits: int, allowed: str | None = None) -> Column:
+    """Whether the edit distance of two columns of letters or words is at most ``edits``.
 
-    Both are arrays longer than ``edits``, of lengths at most ``edits`` apart.
+    ``allowed`` can set a lower bound for each row. Both are arrays longer than ``edits``, of lengths at most ``edits`` apart.
     A column of the distance matrix is kept as differences down a band of
     ``2 * edits + 1`` cells, one bit each, and updated by a few operations.
     """
@@ -92,7 +124,7 @@ def within(a: str, b: str, edits: int) -> Column:
               (shiftright(h.hp, greatest(0, size({a}) - j + {edits})) & 1L)
               - (shiftright(h.hn, greatest(0, size({a}) - j + {edits})) & 1L))))[0])[0])[0]"""
     start = f"named_struct('vp', {full - ((1 << edits) - 1)}L, 'vn', 0L, 'dist', {edits}L)"
-    return F.expr(f"aggregate(sequence(1, size({b})), {start}, (s, j) -> {step}, s -> s.dist <= {edits})")
+    return F.expr(f"aggregate(sequence(1, size({b})), {start}, (s, j) -> {step}, s -> s.dist <= {allowed or edits})")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -102,22 +134,67 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.struct(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))))
 
 
-def _candidates(kinds: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines that meet in the index, as the places where they stand first."""
-    index = kinds.select("first", "letters", F.explode("indexed").alias("segment")).where("segment is not null")
-    probe = (kinds.select(F.col("first").alias("other"), F.col("letters").alias("others"),
+def _candidates(kinds: DataFrame, near: Column) -> DataFrame:
+    """Pairs of different lines that meet in the index, as the places where they stand first.
+
+    ``near`` compares the ``marks`` of one with the ``others`` of the other.
+    """
+    index = kinds.select("first", "marks", F.explode("indexed").alias("segment")).where("segment is not null")
+    probe = (kinds.select(F.col("first").alias("other"), F.col("marks").alias("others"),
                           F.explode("probed").alias("segment")).where("segment is not null"))
     met = (index["segment"] == probe["segment"]) & (F.col("first") != F.col("other"))
-    return index.join(probe, met & _counts_near("letters", "others", edits)).select(
+    return index.join(probe, met & near).select(
         F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Remove each line that stands earlier already, with at most ``edits`` edits.
+def _repeats(docs: DataFrame, pairs: DataFrame, separator: str, near: Column) -> DataFrame:
+    """The later lines ``b`` of those ``pairs`` whose parts ``x`` and ``y`` are ``near``."""
+    parts = _parts(docs, pairs, separator)
+    return (pairs.join(parts.select(F.col("place").alias("a"), F.col("parts").alias("x")), "a")
+            .join(parts.select(F.col("place").alias("b"), F.col("parts").alias("y")), "b")
+            .where(near).select("b").distinct())
+
+
+def _with_changed_words(docs: DataFrame, kinds: DataFrame, changed: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Lines ``b`` that stand earlier with a few words changed.
+
+    Under each key, lines are compared with the earliest one first. In a large
+    group of variants that settles nearly all; only the others meet all lines
+    of their keys.
+    """
+    most = max(edits for _, edits in changed)
+    cases = " ".join(f"when least(size(x), size(y)) >= {least} then {edits}" for least, edits in reversed(changed))
+    near = within("x", "y", most, f"case {cases} else 0 end")
+    alike = F.expr(f"first != other and bit_count(marks ^ others) <= {2 * most}")
+    pair = [F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")]
+
+    index = kinds.select("first", F.col("bits").alias("marks"), F.explode("own_words").alias("segment"))
+    probe = kinds.select(F.col("first").alias("other"), F.col("bits").alias("others"),
+                         F.explode("other_words").alias("segment"))
+    heads = index.groupBy("segment").agg(F.min(F.struct("first", "marks")).alias("head"), F.count("*").alias("c"))
+    hits = saved(probe.join(heads, "segment").where("c > 1 or other != head.first")
+                 .select("segment", "other", "others", "head.*", "c"), "repeated_lines")
+    found = saved(_repeats(docs, hits.where(alike).select(*pair).distinct(), " ", near), "repeated_lines")
+
+    settled = found.withColumn("settled", F.lit(True))
+    shared = hits.where("c > 1").select("segment", "other", "others")
+    shared = shared.join(settled.withColumnsRenamed({"b": "other", "settled": "other_settled"}), "other", "left")
+    index = (index.join(shared.select("segment").distinct(), "segment", "left_semi")
+             .join(settled.withColumnRenamed("b", "first"), "first", "left"))
+    later_open = F.expr("if(first > other, settled, other_settled) is null")
+    met = index.join(shared, [index["segment"] == shared["segment"], alike, later_open])
+    return found.union(_repeats(docs, saved(met.select(*pair).distinct(), "repeated_lines"), " ", near))
+
+
+def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
+                          changed: tuple[tuple[int, int], ...] = ()) -> DataFrame:
+    """Remove each line that stands earlier already, with at most ``edits`` edits or a few ``changed`` words.
 
     Lines are parted by line feeds. Earlier means a smaller ``doc_id``, or an
     earlier line of the same document. Lines of fewer than ``shortest``
-    characters count as repeated only if they are equal; blank lines stay. All
+    characters count as repeated only if they are equal; blank lines stay.
+    ``changed`` has pairs such as ``CHANGED_WORDS``: from so many words in the
+    shorter line on, so many may be changed, added or left out. All
     lines are judged on the input, so a line can go for the sake of one that
     goes itself. Returns the columns of ``docs`` with the rest of ``text``, and
     ``n_lines`` and ``n_removed``, for each row.
@@ -133,20 +210,35 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     lines = _lines(keyed.select("doc_id", "text", "text_key"))
     long = F.char_length("line") >= shortest
     keys = [*indexed(F.col("line"), edits), *probed(F.col("line"), edits)]
-    kinds = saved(lines.groupBy("key").agg(
+    values = {"letters": letter_counts(F.col("line")), **{f"k{i}": key for i, key in enumerate(keys)}}
+    if changed:
+        lines_of_words = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+        own, others = _word_keys(F.col("words"), changed)
+        # Lines with too few words have no keys, so their marks are not needed.
+        marked = F.when(F.size("words") >= changed[0][0], _word_marks("words"))
+        keyed_lines = lines_of_words.select("key", "place", "line", marked.alias("bits"), own.alias("own_words"),
+                                            others.alias("other_words"))
+        by_words = [F.first(c).alias(c) for c in ("bits", "own_words", "other_words")]
+    else:
+        keyed_lines, by_words = lines, []
+    kinds = saved(keyed_lines.groupBy("key").agg(
         F.min("place").alias("first"), F.count("*").alias("n"),
-        F.max(F.when(long, letter_counts(F.col("line")))).alias("letters"),
-        *(F.max(F.when(long, key)).alias(f"k{i}") for i, key in enumerate(keys))), "repeated_lines")
+        *(F.max(F.when(long, value)).alias(name) for name, value in values.items()), *by_words), "repeated_lines")
     n = edits + 1
-    near = _candidates(kinds.select("first", "letters", F.array(*(f"k{i}" for i in range(n))).alias("indexed"),
-                                    F.array(*(f"k{i}" for i in range(n, len(keys)))).alias("probed")), edits)
+    near = _candidates(kinds.select("first", F.col("letters").alias("marks"),
+                                    F.array(*(f"k{i}" for i in range(n))).alias("indexed"),
+                                    F.array(*(f"k{i}" for i in range(n, len(keys)))).alias("probed")),
+                       _counts_near("marks", "others", edits))
+    if changed:
+        by_word = saved(_with_changed_words(keyed, kinds, changed), "repeated_lines")
+        near = near.join(by_word, "b", "left_anti").select("a", "b")
     near = saved(near, "repeated_lines")
-    letters = _letters(keyed, near)
-    similar = (near.join(letters.select(F.col("place").alias("a"), F.col("letters").alias("x")), "a")
-               .join(letters.select(F.col("place").alias("b"), F.col("letters").alias("y")), "b")
-               .where(within("x", "y", edits)).select(F.col("b").alias("first")).distinct())
-    changed = kinds.join(similar.withColumn("near", F.lit(True)), "first", "left").where("n > 1 or near")
-    gone = (lines.select("key", "place").join(changed.select("key", "first", "near"), "key")
+    similar = _repeats(keyed, near, "", within("x", "y", edits))
+    if changed:
+        similar = similar.union(by_word)
+    similar = similar.withColumnRenamed("b", "first")
+    repeated = kinds.join(similar.withColumn("near", F.lit(True)), "first", "left").where("n > 1 or near")
+    gone = (lines.select("key", "place").join(repeated.select("key", "first", "near"), "key")
             .where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
             .groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.no").alias("gone")))
     gone = gone.withColumnsRenamed({"doc_id": "id", "text_key": "id_key"})
@@ -159,12 +251,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
         F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_removed"))
 
 
-def _letters(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The letters of the lines in ``pairs``, by place."""
+def _parts(docs: DataFrame, pairs: DataFrame, separator: str) -> DataFrame:
+    """The letters or words of the lines in ``pairs``, by place."""
     places = reduce(DataFrame.union, (pairs.select(F.col(c).alias("place")) for c in ("a", "b"))).distinct()
     wanted = (places.groupBy("place.doc_id", "place.text_key").agg(F.collect_list("place").alias("places"))
               .withColumnsRenamed({"doc_id": "id", "text_key": "id_key"}))
     return (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")))
             .select(F.explode("places").alias("place"), F.split("text", "\n").alias("lines"))
-            .select("place", F.split(F.get("lines", F.col("place.no")), "").alias("letters"))
+            .select("place", F.split(F.get("lines", F.col("place.no")), separator).alias("parts"))
             .dropDuplicates(["place"]))
