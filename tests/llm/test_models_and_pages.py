@@ -90,6 +90,18 @@ def test_pages_give_their_article(spark):
     assert (got[20], got[21], got[22]) == ("", "", "only < text")
 
 
+def texts_of(spark, pages):
+    rows = [(i, "https://a.example/", page) for i, page in enumerate(pages)]
+    got = html.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_what_recurs_on_a_host_is_left_out_of_articles(spark):
+    page = ("<body><article><h1>Title {0}</h1><p>Text {0}, <b>with</b> more.</p><div class=box>Read our <b>offers</b></div>"
+            "<div class=comments>Nice {0}</div></article>")
+    assert texts_of(spark, [page.format(i) for i in range(6)]) == [f"Title {i} Text {i}, with more." for i in range(6)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(99, 129), (7, 7)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}

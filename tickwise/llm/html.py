@@ -1,27 +1,27 @@
 """Main text of web pages, by the template that pages of one host share.
 
-A page is read as pieces of text, each in a chain of containers. Containers of
-a host that occur in the same pages, equally often, form an equivalence class;
-a hash over the pages stands for the occurrence vector, so a class is found by
-grouping, however many pages a host has. Classes that recur make up the host's
-template, nested as their containers are. What lies between them are slots:
-the innermost template container around a piece of text. Slots for articles
-give the main text; slots for menus, adverts and the like are left out.
+A page is read as blocks of text, each in nested containers. Blocks and
+containers that recur on most pages of a host make up its template. A block
+that recurs word for word is left out, wherever it stands. What lies between
+are slots: the innermost template container around a block. Slots for articles
+give the main text. Names of containers are only a hint: inside an article they
+count only where the template has the container too.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Containers that are told apart; deeper ones count as part of the last.
-DEPTH = 16
+#: What recurs on more than half of a host's different pages, and on so many, is part of its template.
+RECURS = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -37,7 +37,10 @@ _CONTAINERS = frozenset("body div section article main nav header footer aside f
 #: Elements that do not interrupt a line of text.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
-#: Elements, and words in class, id and role, of what is not the article.
+#: Elements that never hold the article, and those whose names never rule them out.
+_NEVER = frozenset("nav footer aside form dialog menu".split())
+_ALWAYS = frozenset("body main article".split())
+#: Words in class, id and role of what is mostly not the article.
 _ASIDE = frozenset("nav footer aside form dialog menu navbar navigation sidebar breadcrumb breadcrumbs pagination "
                    "pager toolbar ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies "
                    "consent notice notices popup modal newsletter subscribe signup login search share social related "
@@ -48,17 +51,61 @@ _OUTER = frozenset(["header", "masthead", "topbar"])
 _ARTICLE = frozenset(["article", "main"])
 
 
-def pieces(html: str) -> list[tuple[str, str, bool]]:
-    """Texts of a page in order, each with its containers' path and whether it is a link.
+class Container(NamedTuple):
+    """A container of a page; ``parent`` is its place in the page's list."""
+
+    parent: int
+    key: int  # the same for containers of equal names in equal containers
+    kind: int  # 0: left out, 1: may be main text, 2: in an article
+    by_element: bool  # left out by its element, not by a name
+    doubtful: bool  # in an article, with a name of what is not
+
+
+class Block(NamedTuple):
+    """A text without line breaks in between."""
+
+    container: int
+    text: str
+    linked: int  # characters in links
+
+
+def _hash(parent: int, text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8,
+                                  salt=parent.to_bytes(8, "little", signed=True)).digest(), "little", signed=True)
+
+
+def _inner(containers: list[Container], at: int, element: str, attributes: str) -> Container:
+    """The container that an element opens inside that at ``at``."""
+    outer = containers[at]
+    found = " ".join(filter(None, (x for names in _NAMES.findall(attributes) for x in names))).lower()
+    words = re.findall(r"[a-z]+", found)
+    key = _hash(outer.key, " ".join([element, *words]))
+    never = outer.by_element or element in _NEVER
+    if never or not outer.kind:
+        return Container(at, key, 0, never, False)
+    names = {element} if element in _ALWAYS else {element, *words}
+    aside = bool(_ASIDE & names)
+    if outer.kind == 2:
+        return Container(at, key, 2, False, aside)
+    return Container(at, key, 0 if aside or _OUTER & names else 2 if _ARTICLE & names else 1, False, False)
+
+
+def blocks(html: str) -> tuple[list[Container], list[Block]]:
+    """Containers of a page, outer ones first, and its texts in order."""
+    containers, out = [Container(0, 0, 1, False, False)], []
+    stack, inside, links, at, gap = [], 0, 0, 0, True
+
+    def add(text: str) -> None:
+        if gap:
+            out.append((inside, [], []))
+        text = unescape(text)
+        out[-1][1].append(text)
+        out[-1][2].append(len(text) * links)
 
-    A text that starts a new line begins with a line break.
-    """
-    out: list[tuple[str, str, bool]] = []
-    stack, path, links, at, gap = [], "", 0, 0, "\n"
     for token in _TOKEN.finditer(html):
         if token.start() > at:
-            out.append((path, gap + unescape(html[at:token.start()]), links > 0))
-            gap = ""
+            add(html[at:token.start()])
+            gap = False
         at = token.end()
         close, name = token["close"], (token["name"] or "").lower()
         if name in _INLINE:
@@ -66,89 +113,91 @@ def pieces(html: str) -> list[tuple[str, str, bool]]:
                 links = 0 if close else 1
             continue
         if name or token["raw"] or token["skipped"]:
-            gap = "\n"
+            gap = True
         if name in _CONTAINERS:
             if not close:
-                words = " ".join(filter(None, (x for found in _NAMES.findall(token["rest"]) for x in found)))
-                stack.append((name, path))
-                if len(stack) <= DEPTH:
-                    path += "/" + ".".join([name, *re.findall(r"[a-z]+", words.lower())[:8]])
+                stack.append((name, inside))
+                containers.append(_inner(containers, inside, name, token["rest"]))
+                inside = len(containers) - 1
             elif any(name == open_name for open_name, _ in stack):
                 while (last := stack.pop())[0] != name:
                     pass
-                path = last[1]
+                inside = last[1]
             links = 0
     if at < len(html):
-        out.append((path, gap + unescape(html[at:]), links > 0))
-    return out
+        add(html[at:])
+    return containers, [Block(i, "".join(texts), sum(linked)) for i, texts, linked in out]
 
 
-@lru_cache(maxsize=100_000)
-def _kind(path: str) -> int:
-    """0: left out by its names, 1: may be main text, 2: in an article."""
-    inside = False
-    for part in path.split("/")[1:]:
-        names = part.split(".")
-        if _ASIDE.intersection(names) or not inside and _OUTER.intersection(names):
-            return 0
-        inside = inside or bool(_ARTICLE.intersection(names))
-    return 1 + inside
+def _block_key(container: Container, text: str) -> int:
+    return _hash(container.key, "\n" + " ".join(text.split()))
 
 
-def _slot(path: str, template: frozenset[str]) -> str:
-    """The innermost template container of a path."""
-    while path and path not in template:
-        path = path.rpartition("/")[0]
-    return path
-
-
-def main_text(html: str, template: dict[str, bool]) -> str:
+def main_text(html: str, template: dict[int, tuple[bool, bool]]) -> str:
     """Text of the main slots, blocks joined by one space.
 
-    ``template`` tells for each of the host's containers whether it mostly
-    holds links. In a page with an article only the article counts; a page in
-    which nothing is left keeps whatever no name rules out.
+    ``template`` tells for the host's containers and blocks whether they mostly
+    hold links, and whether they recur on most pages. In a page with an article
+    only the article counts. A page in which nothing is left keeps what no name
+    rules out, or else what no element does.
     """
-    known = frozenset(template)
-    found = [(_kind(path), template.get(_slot(path, known), False), text) for path, text, _ in pieces(html)]
-    best = max((kind for kind, _, text in found if text.strip()), default=0)
-    chosen = [text for kind, linked, text in found if kind and kind == best and (kind == 2 or not linked)]
-    if not "".join(chosen).strip():
-        chosen = [text for kind, _, text in found if kind]
-    return " ".join("".join(chosen).split())
-
-
-def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    containers, texts = blocks(html)
+    linked, dropped = [], []
+    for i, c in enumerate(containers):
+        links, recurs = template.get(c.key, (linked[c.parent] if i else False, False))
+        linked.append(links)
+        dropped.append(bool(i) and dropped[c.parent] or c.doubtful and recurs)
+    found = [(containers[b.container], b) for b in texts if b.text.strip()]
+    own = [(c, b) for c, b in found if not dropped[b.container] and _block_key(c, b.text) not in template]
+    best = max((c.kind for c, _ in own), default=0)
+    chosen = ([b.text for c, b in own if c.kind and c.kind == best and (best == 2 or not linked[b.container])]
+              or [b.text for c, b in own if c.kind] or [b.text for c, b in own if not c.by_element]
+              or [b.text for c, b in found if c.kind])
+    return " ".join(" ".join(chosen).split())
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The containers and blocks of each page, once each; blocks have no ``chars``."""
+    schema = pa.schema([("host", pa.string()), *((c, pa.int64()) for c in ("token", "page", "chars", "linked"))])
     for batch in batches:
-        rows = []
-        for page, host, html in zip(*(batch[c].to_pylist() for c in ("page_id", "host", "html"))):
-            seen: dict[str, list[int]] = {}
-            for path, text, linked in pieces(html or ""):
-                entry = seen.setdefault(path, [0, 0, 0])
-                entry[0] += text[0] == "\n"
-                entry[1] += len(text)
-                entry[2] += len(text) * linked
-            rows += [(host, path, page, *entry) for path, entry in seen.items()]
-        names = ["host", "path", "page", "n", "chars", "linked"]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=pa.schema(
-            [("host", pa.string()), ("path", pa.string()), *((c, pa.int64()) for c in names[2:])]))
+        columns = [[], [], [], [], []]
+        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            containers, texts = blocks(html or "")
+            seen: dict[int, list[int | None]] = {0: [0, 0]}
+            for i, text, linked in texts:
+                entry = seen.setdefault(containers[i].key, [0, 0])
+                entry[0] += len(text)
+                entry[1] += linked
+                if containers[i].kind and text.strip():
+                    seen[_block_key(containers[i], text)] = [None, None]
+            for c in containers:
+                if c.doubtful:
+                    seen.setdefault(c.key, [0, 0])
+            page = _hash(0, html or "")
+            for token, (chars, linked) in seen.items():
+                for column, value in zip(columns, (host, token, page, chars, linked)):
+                    column.append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: its containers, with whether they mostly hold links.
+    """``host`` and ``template``: its tokens, whether they mostly hold links, and whether they recur on most pages.
 
-    ``pages`` has ``page_id``, ``host`` and ``html``.
+    ``pages`` has ``host`` and ``html``. Equal pages count once, so a copied
+    article is not taken for a part of the template.
     """
-    seen = pages.mapInArrow(_containers, "host string, path string, page long, n long, chars long, linked long")
-    by_path = seen.groupBy("host", "path").agg(
-        F.expr("bit_xor(xxhash64(page, n))").alias("pages"), F.count("*").alias("support"),
-        (F.sum("linked") * 2 > F.sum("chars")).alias("links"))
-    host = by_path.groupBy("host").agg(F.max("support").alias("most"))
-    # A class is valid if it recurs over a tenth of the host's pages; that also bounds a template's size.
-    classes = (by_path.groupBy("host", "pages").agg(F.max("support").alias("support")).join(host, "host")
-               .where("support * 10 >= most").select("host", "pages"))
-    return (by_path.join(classes, ["host", "pages"]).groupBy("host")
-            .agg(F.collect_list(F.struct("path", "links")).alias("template")))
+    seen = pages.select("host", "html").mapInArrow(_tokens, "host string, token long, page long, chars long, linked long")
+    by_token = (seen.groupBy("host", "token", "page").agg(F.max("chars").alias("chars"), F.max("linked").alias("linked"))
+                .groupBy("host", "token").agg(
+                    F.count("*").alias("support"), F.sum("chars").isNull().alias("block"),
+                    F.coalesce(F.sum("linked") * 2 > F.sum("chars"), F.lit(False)).alias("links")))
+    # Every page has the outermost container.
+    host = by_token.where("token = 0").select("host", F.col("support").alias("most"))
+    recurs = F.expr(f"support * 2 > most and support >= {RECURS}")
+    # A container is known if it is on a tenth of the host's pages; that also bounds a template's size.
+    return (by_token.where(f"not block or support >= {RECURS}").join(host, "host")
+            .withColumn("recurs", recurs).where("recurs or not block and support * 10 >= most")
+            .groupBy("host").agg(F.collect_list(F.struct("token", "links", "recurs")).alias("template")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -169,7 +218,7 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html or "", {x["path"]: x["links"] for x in template or []})
+            texts = [main_text(html or "", {x["token"]: (x["links"], x["recurs"]) for x in template or []})
                      for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
