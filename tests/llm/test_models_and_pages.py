@@ -102,6 +102,14 @@ def test_what_recurs_on_a_host_is_left_out_of_articles(spark):
     assert texts_of(spark, [page.format(i) for i in range(6)]) == [f"Title {i} Text {i}, with more." for i in range(6)]
 
 
+def test_names_alone_do_not_rule_out_articles(spark):
+    pages = ["<body class='single right-sidebar'><p>One text</p></body>",
+             "<body><article class='post comments-open'>Two</article><p>Other</p>",
+             "<body><main>Three<section class='related-work'>Earlier</section><table class='search-results'><td>9</table></main>",
+             "<body><div class='with sidebar'>Four</div>"]
+    assert texts_of(spark, pages) == ["One text", "Two", "Three Earlier 9", "Four"]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(99, 129), (7, 7)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
