@@ -110,6 +110,14 @@ def test_names_alone_do_not_rule_out_articles(spark):
     assert texts_of(spark, pages) == ["One text", "Two", "Three Earlier 9", "Four"]
 
 
+def test_deep_containers_and_late_names_count(spark):
+    deep = "<div>" * 40
+    pages = [f"<body>{deep}<article>Text</article><div>Other</div>",
+             f"<body><p>Text</p>{deep}<div class=sidebar>Other</div>",
+             "<body><p>Text</p><div class='a b c d e f g h i sidebar'>Other</div>"]
+    assert texts_of(spark, pages) == ["Text"] * 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(99, 129), (7, 7)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
