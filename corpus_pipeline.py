@@ -32,8 +32,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = jaccard.similar_documents(docs.select("doc_id", "text"))
+    """One document, that with the smallest id, of each group of near copies.
+
+    Near copies share four fifths of their runs of five words.
+    """
+    groups = jaccard.similar_documents(docs.select("doc_id", "text"), shingle=5, similarity=80)
     copies = groups.where("component_id < doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

@@ -141,3 +141,10 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     kept = {x.doc_id for x in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert kept >= {1000 + i for i in range(20) if i != 3} and not kept & {1003, 2000}
     assert not {i for i in kept if i < 200 and i % 5 == 0}
+
+
+def test_copies_with_two_changed_words_leave_one(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [w if i not in (30, 70) else "new" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "other")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
