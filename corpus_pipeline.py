@@ -34,11 +34,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.
 
-    Near copies share four fifths of their runs of five words.
+    Near copies share four fifths of their runs of five words. Rows are told
+    apart by id and text, so an id can repeat or be null; null comes last.
     """
-    groups = jaccard.similar_documents(docs.select("doc_id", "text"), shingle=5, similarity=80)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = jaccard.similar_documents(docs.select(key.alias("doc_id"), "text"), shingle=5, similarity=80)
+    members = docs.groupBy(key.alias("key")).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    members = saved(members.join(groups.select(F.col("doc_id").alias("key"), "component_id").distinct(), "key"),
+                    "near_copies")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")).alias("first"))
+    kept = members.join(first.select(F.col("first.key").alias("key"), F.lit(True).alias("kept")), "key", "left")
+    # Only rows that go or repeat are looked up; they are few beside the texts.
+    special = saved(kept.where("kept is null or n > 1").select("key", "kept"), "near_copies")
+    keyed = docs.withColumn("key", key)
+    once = keyed.join(special, "key", "left_anti").select(docs.columns)
+    repeated = keyed.join(special.where("kept"), "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    return once.union(repeated)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -148,3 +148,12 @@ def test_copies_with_two_changed_words_leave_one(spark):
     changed = [w if i not in (30, 70) else "new" for i, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "other")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
+def test_rows_with_repeated_or_null_ids_leave_one(spark):
+    text = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, text[0]), (1, text[0]), (None, text[0]), (None, text[1]), (None, text[1]), (2, text[2]),
+            (2, text[2] + " end"), (2, text[3]), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, (r.text or "-")[0]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, "a"), (None, "b"), (2, "c"), (2, "d"), (4, "-"), (5, "-")], key=str)
