@@ -11,7 +11,7 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_of() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
     Printable Latin-1 characters stand for themselves, other bytes for the
@@ -42,7 +42,7 @@ def encoder(path: str) -> tiktoken.Encoding:
              and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])))
     if not plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    byte = _byte_of()
+    byte = byte_letters()
     ranks = {bytes(byte[c] for c in word): i for word, i in vocab.items()}
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 

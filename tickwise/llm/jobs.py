@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontaminate, encoding, html, jaccard, lines, neighbours, passages, quality, token_counts,
-                          toxicity)
-from tickwise.llm.storage import table
+from tickwise.llm import (alignment, decontaminate, encoding, html, jaccard, lines, neighbours, passages, quality,
+                          resampling, shards, token_counts, toxicity)
+from tickwise.llm.storage import saved, table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 
 
@@ -20,9 +21,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file, if not named the byte-level one, in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _judged(scored: DataFrame, least: float) -> DataFrame:
@@ -93,3 +94,27 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html.extracted(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard, of 16 with nearly equal bytes, and place in it for every document."""
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "text", shards.text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return shards.sharded(docs, 16).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                           F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by the likeness of their words to the benchmark's."""
+    return resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how regular the links are."""
+    paths = tokenizer_path(), tokenizer_path(PIECE_MODEL)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    rows = alignment.aligned(table(spark, folder, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups")
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "alignment")
+    return alignment.with_support(rows, *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -104,8 +104,9 @@ class Words:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offsets of its texts; null counts as empty."""
-    column = (column.fill_null("") if column.null_count else column).cast(pa.large_string())
+    """The bytes of a string or binary column and the offsets of its values; null counts as empty."""
+    column = column.cast(pa.large_binary())
+    column = column.fill_null(b"") if column.null_count else column
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
