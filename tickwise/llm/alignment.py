@@ -31,8 +31,8 @@ from tickwise.llm.storage import saved
 from tickwise.llm.token_counts import pieces
 from tickwise.llm.words import slices, text_bytes
 
-#: Words that a worker keeps, about 300 bytes each; longer ones are lined up each time.
-KEPT, LONGEST = 1 << 19, 48
+#: Words after which a worker forgets those it has not met lately, about 300 bytes each; longer ones are not kept.
+KEPT, LONGEST = 3 << 17, 48
 #: Words that are lined up in one go.
 TOGETHER = 1000
 #: Pairs whose counts are sent to every worker, 17 bytes each.
@@ -109,6 +109,7 @@ class Aligner:
         # Ids as text with the mark behind them: another id of the side follows, the other side, a group, a word.
         self.names = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;\n")) for mark in marks for i in range(n)]
         self.words: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
 
     def _spelt(self, text: str) -> list[np.ndarray] | None:
         """Ids and ends of A, then of B; None if one side's tokens don't spell the text."""
@@ -184,9 +185,14 @@ class Aligner:
                 rest.pop()
                 first, *rest = [first, *rest][:-1] + [[first, *rest][-1] + " "]
             split.append([first, *rest] if text else [])
-        if len(self.words) > KEPT:
-            self.words.clear()
-        unknown = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
+        if len(self.words) > KEPT:  # words not met again before the next time are forgotten
+            self.older, self.words = self.words, {}
+        unknown = []
+        for word in set().union(*split).difference(self.words):
+            if word in self.older:
+                self.words[word] = self.older[word]
+            else:
+                unknown.append(word)
         # White space at the end of a text would join with a space after it.
         joined = [w for w in unknown if w and not w[-1].isspace()]
         for at in range(0, len(joined), TOGETHER):
