@@ -66,3 +66,45 @@ def asof_latest(probes: DataFrame, lookup: DataFrame, *, probe_key: str, probe_t
     within = (age <= F.lit(lookback_us)) if lower_inclusive else (age < F.lit(lookback_us))
     return matched.select(*[F.col(f"__probe.{c}").alias(c) for c in probe_cols],
                           F.when(within, F.col("__m.row")).alias(payload))
+
+
+def rows_around(probes: DataFrame, lookup: DataFrame, *, probe_key: str, probe_time: str, ref_key: str,
+                ref_time: str, bucket_s: int = 3600) -> DataFrame:
+    """Add structs ``before`` and ``after``: the nearest lookup rows on both sides, however far away.
+
+    ``before`` is the lookup row of the same key with the greatest time at or
+    before the probe's, ``after`` the one with the smallest time later than it;
+    each is null if there is none. Ties on time pick any one row. A null key
+    matches nothing.
+
+    Both sides meet per (key, time bucket), so neither a hot key nor a long gap
+    is one task. A bucket without the wanted row takes it from a small table of
+    each bucket's first and last lookup row, carried over the buckets of its key.
+    """
+    def keyed(df: DataFrame, key: str, time: str) -> list:
+        t = F.unix_micros(time)
+        return [F.col(key).alias("__key"), t.alias("__t"), F.floor(t / F.lit(bucket_s * US)).cast("long").alias("__b")]
+
+    ref = lookup.where(F.col(ref_key).isNotNull()).select(
+        *keyed(lookup, ref_key, ref_time), F.struct(*lookup.columns).alias("__ref"))
+    pr = probes.select(*keyed(probes, probe_key, probe_time), F.struct(*probes.columns).alias("__probe"))
+    both = ref.withColumn("__probe", F.lit(None).cast(pr.schema["__probe"].dataType)).unionByName(
+        pr.withColumn("__ref", F.lit(None).cast(ref.schema["__ref"].dataType)))
+    is_ref = F.col("__ref").isNotNull()
+
+    edges = both.groupBy("__key", "__b").agg(F.min_by("__ref", F.when(is_ref, F.col("__t"))).alias("__first"),
+                                             F.max_by("__ref", F.when(is_ref, F.col("__t"))).alias("__last"))
+    buckets = Window.partitionBy("__key")
+    past = buckets.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    coming = buckets.orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = edges.select("__key", "__b", F.last("__last", ignorenulls=True).over(past).alias("__past"),
+                           F.last("__first", ignorenulls=True).over(coming).alias("__coming"))
+
+    # At one instant lookup rows come first in both orders of reading, so "after" is strictly later.
+    rows = Window.partitionBy("__key", "__b")
+    upto = rows.orderBy("__t", F.desc(is_ref)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beyond = rows.orderBy(F.desc("__t"), is_ref).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = both.select("__key", "__b", "__probe", F.last("__ref", ignorenulls=True).over(upto).alias("__before"),
+                       F.last("__ref", ignorenulls=True).over(beyond).alias("__after")).where("__probe is not null")
+    return near.join(carried, ["__key", "__b"], "left").select(
+        "__probe.*", F.coalesce("__before", "__past").alias("before"), F.coalesce("__after", "__coming").alias("after"))
