@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import Row
 
-from tickwise.operators.windows import WindowPlan, feature_vectors, trailing_sums, window_summary
+from tickwise.operators.windows import WindowPlan, extent, feature_vectors, trailing_sums, window_summary
 from tickwise.plans import features
 from tests.helpers import assert_frames_match, duck
 
@@ -109,3 +109,25 @@ def test_odd_rows(spark, odd):
     got = features.feature_vector(spark, odd).toPandas()
     want = duck(odd, features.FEATURE_VECTOR_SQL)
     assert_frames_match(got, want, ["arrival_seq"], FEATURE_TOL)
+
+
+def test_a_busy_symbol_is_split_and_its_sums_do_not_overflow(spark):
+    # Made-up ticks: 5 million of one symbol within an hour, at prices around 69,000.
+    n = 5_000_000
+    price = "69000 + id % 2"
+    busy = spark.range(n).selectExpr("id as arrival_seq", "'BTCUSDT' as symbol", f"cast({price} as double) as price",
+                                     "1L as volume", "timestamp_micros(1772409600000000 + id * 720) as ts")
+    got = feature_vectors(busy).where("arrival_seq = 4999999").first()
+    held = 600_000_000 // 720 + 1
+    assert got.trade_count_5m == 300_000_000 // 720 + 1
+    assert abs(got.avg_price_5m - 69000.5) < 1e-4 and abs(got.vwap_10m - 69000.5) < 1e-4
+    assert got.volatility_10m == 0.5 and held * 69000.5e8 > 2**62
+    assert extent(busy, WindowPlan())["busy"] == ["BTCUSDT"]
+
+
+def test_short_buckets_change_nothing(spark, sf001):
+    t = features._ticks(spark, sf001)
+    plans = WindowPlan(), WindowPlan(rows_per_bucket=1)
+    assert not extent(t, plans[0])["busy"] and extent(t, plans[1])["busy"]
+    want, got = (feature_vectors(t, plan).toPandas() for plan in plans)
+    assert_frames_match(got, want, ["arrival_seq"])

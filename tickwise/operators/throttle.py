@@ -157,75 +157,86 @@ def emitting_ticks(ticks: DataFrame, interval_s: float = INTERVAL_S, segment_row
     return out.select("arrival_seq", "symbol", F.timestamp_micros("mu").alias("emitted_at"))
 
 
+class _Trailing:
+    """Ticks and sums of one window, moved along tick by tick."""
+
+    def __init__(self, length_us: int):
+        self.length, self.start, self.sums = length_us, 0, [0, 0, 0, 0]
+
+    def _count(self, p: int, v: int, sign: int) -> None:
+        for i, x in enumerate((p, v, p * p, p * v)):
+            self.sums[i] += sign * x
+
+    def advance(self, m: list[int], p: list[int], v: list[int]) -> None:
+        """Take in the last tick and let go of those that are now too old."""
+        self._count(p[-1], v[-1], 1)
+        while m[self.start] < m[-1] - self.length:
+            self._count(p[self.start], v[self.start], -1)
+            self.start += 1
+
+
 class SymbolWindows:
     """Trailing windows and throttle of one symbol, updated tick by tick.
 
     Used by the streaming feature operator. Sums are exact integers at the
     same price scale as the batch plan and the roundings are the same, so
-    stream and batch give the same rows.
+    stream and batch give the same rows. Each window keeps its start and its
+    sums, so a tick costs the same however many ticks a window holds.
     """
 
     def __init__(self, plan: WindowPlan = WindowPlan(), interval_s: float = INTERVAL_S,
                  state: tuple | None = None):
-        self.plan = plan
         self.scale = 10 ** plan.price_scale
         self.interval = int(round(interval_s * US))
-        self.wmax = max(plan.windows_s) * US
+        self.windows = {w: _Trailing(w * US) for w in plan.windows_s}
+        self.longest = self.windows[max(plan.windows_s)]
+        self.seq, self.m, self.p, self.v = [], [], [], []
+        self.mu, self.last_emit, self.emitted = None, None, False
         if state:
-            seqs, ms, ps, vs, m, last_emit, emitted = state
-            self.seq, self.m, self.p, self.v = list(seqs), list(ms), list(ps), list(vs)
-            self.mu, self.last_emit, self.emitted = m, last_emit, emitted
-        else:
-            self.seq, self.m, self.p, self.v = [], [], [], []
-            self.mu, self.last_emit, self.emitted = None, None, False
+            *ticks, self.mu, self.last_emit, self.emitted = state
+            for tick in zip(*ticks):
+                self._append(*tick)
 
     def state(self) -> tuple:
-        return (self.seq, self.m, self.p, self.v, self.mu, self.last_emit, self.emitted)
+        k = self.longest.start
+        return (self.seq[k:], self.m[k:], self.p[k:], self.v[k:], self.mu, self.last_emit, self.emitted)
 
     def _scaled(self, price: float) -> int:
         x = price * float(self.scale)
         return int(np.floor(x + 0.5)) if x >= 0 else -int(np.floor(-x + 0.5))
 
+    def _append(self, seq: int, mu: int, p: int, v: int) -> None:
+        for column, value in zip((self.seq, self.m, self.p, self.v), (seq, mu, p, v)):
+            column.append(value)
+        for window in self.windows.values():
+            window.advance(self.m, self.p, self.v)
+        old = self.longest.start
+        if old > len(self.m) // 2:  # rare enough that moving the rest costs little per tick
+            del self.seq[:old], self.m[:old], self.p[:old], self.v[:old]
+            for window in self.windows.values():
+                window.start -= old
+
     def add(self, seq: int, tu: int, price: float, volume: int) -> dict | None:
         """Add one tick; return its feature row when it emits."""
         self.mu = tu if self.mu is None else max(self.mu, tu)
-        mu = self.mu
-        self.seq.append(seq)
-        self.m.append(mu)
-        self.p.append(self._scaled(price))
-        self.v.append(int(volume))
-        cut = 0
-        while cut < len(self.m) and self.m[cut] < mu - self.wmax:
-            cut += 1
-        if cut:
-            del self.seq[:cut], self.m[:cut], self.p[:cut], self.v[:cut]
-        if self.emitted and mu - self.last_emit < self.interval:
+        self._append(seq, self.mu, self._scaled(price), int(volume))
+        if self.emitted and self.mu - self.last_emit < self.interval:
             return None
-        self.emitted, self.last_emit = True, mu
-        return self._features(seq, mu, price)
-
-    def _window(self, w_s: int) -> int:
-        lo = self.mu - w_s * US
-        return int(np.searchsorted(np.asarray(self.m, dtype=np.int64), lo, side="left"))
+        self.emitted, self.last_emit = True, self.mu
+        return self._features(seq, self.mu, price)
 
     def _features(self, seq: int, mu: int, price: float) -> dict:
-        s1, s5 = self._window(60), self._window(300)
-        n1, sp1 = len(self.p) - s1, sum(self.p[s1:])
-        n5, sp5 = len(self.p) - s5, sum(self.p[s5:])
-        n10, sp10 = len(self.p), sum(self.p)
-        spp10 = sum(p * p for p in self.p)
-        spv10 = sum(p * v for p, v in zip(self.p, self.v))
-        sv10 = sum(self.v)
+        (n1, (sp1, *_)), (n5, (sp5, *_)), (n10, (sp10, sv10, spp10, spv10)) = (
+            (len(self.m) - self.windows[w].start, self.windows[w].sums) for w in (60, 300, 600))
         unit4 = self.scale // 10 ** 4
         avg5 = _round_div(sp5, n5 * unit4) / 1e4
         avg1 = float(sp1) / n1 / float(self.scale)
         momentum = (price - avg1) / avg1 if avg1 > 0 else 0.0
         vwap = 0.0 if sv10 == 0 else _round_div(spv10, sv10 * unit4) / 1e4
-        if n10 < 2:
-            vol = 0.0
-        else:
-            num = n10 * spp10 - sp10 * sp10
-            vol = float(np.sqrt(float(num) / (float(n10) ** 2) / float(self.scale) ** 2))
+        mean = sp10 // n10 if sp10 >= 0 else -(-sp10 // n10)  # towards 0, as SQL divides
+        rest = float(sp10 - mean * n10)
+        around = float(spp10 - mean * (2 * sp10 - mean * n10))
+        vol = 0.0 if n10 < 2 else float(np.sqrt((around - rest * rest / n10) / n10 / float(self.scale) ** 2))
         return {"arrival_seq": seq, "mu": mu, "current_price": round_half_up(price, 4),
                 "avg_price_5m": avg5, "momentum_1m": round_half_up(momentum, 6), "vwap_10m": vwap,
                 "volatility_10m": round_half_up(vol, 6), "trade_count_5m": n5}

@@ -32,14 +32,18 @@ symbol alone:
    at least as long as the longest window, so a tick's window can only
    reach into the previous bucket; ticks in the last ``W_max`` seconds of a
    bucket are also copied into the next one, flagged as copies, and dropped
-   after the sums. Copies add ``W_max / bucket`` of the rows.
+   after the sums. Copies add ``W_max / bucket`` of the rows. A symbol with
+   more than ``rows_per_bucket`` ticks in some hour gets the shortest
+   buckets, so that its hours are spread over several tasks.
 
 Exact arithmetic
 ----------------
 Prices are summed as integers at a fixed decimal scale (``price_scale``
-digits), squares and price-volume products in ``decimal(38,0)``. Means and
-VWAP are rounded by exact integer division, and the variance numerator
-``n * sum(p^2) - sum(p)^2`` is exact, so equal prices give exactly zero.
+digits). Sums of prices can pass 64 bits, so their upper and lower halves are
+summed apart, each as a long, and put together in ``decimal(38,0)``; squares
+and price-volume products are decimals throughout. Means and VWAP are rounded
+by exact integer division. Squares are taken around the whole part of the mean,
+which is exact and keeps them small, so equal prices give exactly zero.
 """
 
 from __future__ import annotations
@@ -47,11 +51,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
 from tickwise.functions.numeric import round_div_half_away, round_half_away
 
 US = 1_000_000
+_HALF = 31  # bits of a scaled price's lower half; each half can be summed over 2**31 ticks
 
 
 @dataclass(frozen=True)
@@ -62,31 +67,44 @@ class WindowPlan:
     bucket_s:         length of the ``M`` buckets of step 2; raised to the
                       longest window if smaller.
     rows_per_segment: target arrivals per ``arrival_seq`` segment of step 1.
+    rows_per_bucket:  ticks in an hour from which a symbol gets the shortest
+                      buckets.
     price_scale:      decimal digits kept when prices are summed as integers.
     """
 
     windows_s: tuple[int, ...] = (60, 300, 600)
     bucket_s: int = 3600
     rows_per_segment: int = 2_000_000
+    rows_per_bucket: int = 1_000_000
     price_scale: int = 8
 
-    @property
-    def bucket_us(self) -> int:
-        return max(self.bucket_s, max(self.windows_s)) * US
+    def bucket_us(self, busy: list[str]) -> Column:
+        """Length of a tick's bucket; the ``busy`` symbols have the shortest."""
+        short = max(self.windows_s) * US
+        return F.when(F.col("symbol").isin(busy), short).otherwise(max(self.bucket_s * US, short)).cast("long")
 
 
 def _scaled_price(price: Column, scale: int) -> Column:
     return F.round(price * F.lit(10.0 ** scale)).cast("long")
 
 
-def with_effective_time(ticks: DataFrame, plan: WindowPlan = WindowPlan()) -> DataFrame:
+def extent(ticks: DataFrame, plan: WindowPlan) -> Row:
+    """First and last arrival ``lo`` and ``hi``, the number ``n`` of ticks, and the ``busy`` symbols."""
+    hourly = ticks.groupBy("symbol", F.floor(F.unix_micros("ts") / (3600 * US))).agg(
+        F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"), F.count(F.lit(1)).alias("n"))
+    return hourly.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                      F.collect_set(F.when(F.col("n") > plan.rows_per_bucket, F.col("symbol"))).alias("busy")).first()
+
+
+def with_effective_time(ticks: DataFrame, plan: WindowPlan = WindowPlan(), stats: Row | None = None) -> DataFrame:
     """Add ``mu``: the running maximum of ``ts`` (epoch micros) per symbol.
 
     Input columns: ``arrival_seq, symbol, ts`` (plus any others, kept).
+    ``stats`` is the ticks' ``extent``, if it is known already.
     """
     t = ticks.withColumn("tu", F.unix_micros("ts"))
-    stats = t.agg(F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
-                  F.count(F.lit(1)).alias("n")).first()
+    stats = stats or t.agg(F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
+                           F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
         return t.withColumn("mu", F.col("tu")).withColumn("seg", F.lit(0).cast("long"))
     n_seg = max(1, math.ceil(stats["n"] / plan.rows_per_segment))
@@ -113,19 +131,21 @@ def trailing_sums(ticks: DataFrame, plan: WindowPlan = WindowPlan(),
 
     Input: ``arrival_seq, symbol, price, volume, ts``. Output keeps those and
     adds ``mu`` and, for each window ``W``: ``n_W`` (ticks), ``sp_W`` (sum of
-    scaled prices, long), ``sv_W`` (sum of volumes), ``spp_W`` (sum of
-    squared scaled prices) and ``spv_W`` (sum of scaled price times volume),
-    and optionally ``first_seq_W``.
+    scaled prices), ``sv_W`` (sum of volumes), ``spp_W`` (sum of squared scaled
+    prices) and ``spv_W`` (sum of scaled price times volume), and optionally
+    ``first_seq_W``. Sums of prices and products are ``decimal(38,0)``.
     """
     wmax_us = max(plan.windows_s) * US
-    bucket_us = plan.bucket_us
-    t = with_effective_time(ticks, plan).drop("seg", "tu")
+    stats = extent(ticks, plan)
+    bucket_us = plan.bucket_us(stats["busy"])
+    t = with_effective_time(ticks, plan, stats).drop("seg", "tu")
     t = (t.withColumn("P", _scaled_price(F.col("price"), plan.price_scale))
+         .withColumn("P_high", F.shiftright("P", _HALF)).withColumn("P_low", F.col("P").bitwiseAND((1 << _HALF) - 1))
          .withColumn("PP", F.col("P").cast("decimal(20,0)") * F.col("P").cast("decimal(20,0)"))
          .withColumn("PV", F.col("P").cast("decimal(20,0)") * F.col("volume").cast("decimal(20,0)"))
          .withColumn("one", F.lit(1).cast("long")))
-    bucket = F.floor(F.col("mu") / F.lit(bucket_us)).cast("long")
-    near_end = F.col("mu") >= (bucket + 1) * F.lit(bucket_us) - F.lit(wmax_us)
+    bucket = F.floor(F.col("mu") / bucket_us).cast("long")
+    near_end = F.col("mu") >= (bucket + 1) * bucket_us - F.lit(wmax_us)
     t = (t.withColumn("bucket", bucket)
          .withColumn("shift", F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1)))
                                         .otherwise(F.array(F.lit(0)))))
@@ -133,7 +153,7 @@ def trailing_sums(ticks: DataFrame, plan: WindowPlan = WindowPlan(),
          .withColumn("is_copy", F.col("shift") == 1)
          .drop("bucket", "shift"))
 
-    sums = {"one": "n", "P": "sp", "volume": "sv", "PP": "spp", "PV": "spv"}
+    sums = {"one": "n", "P_high": "high", "P_low": "low", "volume": "sv", "PP": "spp", "PV": "spv"}
     upto = (Window.partitionBy("symbol", "part").orderBy("mu", "arrival_seq")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cols = [F.sum(src).over(upto).alias(f"run_{src}") for src in sums]
@@ -148,16 +168,19 @@ def trailing_sums(ticks: DataFrame, plan: WindowPlan = WindowPlan(),
         older = (Window.partitionBy("symbol", "part").orderBy("mu")
                  .rangeBetween(Window.unboundedPreceding, -(w * US + 1)))
         # Squares and price-volume products are only needed on the longest window.
-        wanted = sums if w == max(plan.windows_s) else {k: sums[k] for k in ("one", "P", "volume")}
+        wanted = sums if w == max(plan.windows_s) else {k: sums[k] for k in ("one", "P_high", "P_low", "volume")}
         for src, name in wanted.items():
             run = F.col(f"run_{src}")
-            zero = F.lit(0).cast("long" if src in ("one", "P", "volume") else "decimal(38,0)")
+            zero = F.lit(0).cast("decimal(38,0)" if src in ("PP", "PV") else "long")
             out.append((run - F.coalesce(F.sum(src).over(older), zero)).alias(f"{name}_{w}"))
         if with_first_seq:
             out.append(F.coalesce(F.max("next_seq").over(older), F.col("part_first_seq"))
                        .alias(f"first_seq_{w}"))
-    keep = list(ticks.columns) + ["mu"]
-    return t.select(*keep, "is_copy", *out).where(~F.col("is_copy")).drop("is_copy")
+    t = t.select(*ticks.columns, "mu", "is_copy", *out).where(~F.col("is_copy")).drop("is_copy")
+    halves = {w: (F.col(f"high_{w}").cast("decimal(20,0)"), F.col(f"low_{w}")) for w in plan.windows_s}
+    return (t.withColumns({f"sp_{w}": (high * F.lit(1 << _HALF).cast("decimal(10,0)") + low).cast("decimal(38,0)")
+                           for w, (high, low) in halves.items()})
+            .drop(*(f"{half}_{w}" for w in plan.windows_s for half in ("high", "low"))))
 
 
 def feature_columns(sums: DataFrame, plan: WindowPlan = WindowPlan()) -> DataFrame:
@@ -179,10 +202,11 @@ def feature_columns(sums: DataFrame, plan: WindowPlan = WindowPlan()) -> DataFra
     vwap = F.when(F.col("sv_600") == 0, F.lit(0.0)).otherwise(
         round_div_half_away(F.col("spv_600"), F.col("sv_600").cast("decimal(38,0)") * unit4)
         .cast("double") / 1e4)
-    n = F.col("n_600").cast("decimal(38,0)")
-    sp = F.col("sp_600").cast("decimal(38,0)")
-    numerator = n * F.col("spp_600") - sp * sp
-    variance = numerator.cast("double") / (F.col("n_600").cast("double") ** 2) / F.lit(10.0 ** (2 * s))
+    n, mean = F.col("n_600"), F.expr("sp_600 div n_600")
+    rest = (F.col("sp_600") - mean * n.cast("decimal(20,0)")).cast("double")
+    # Sum of squares around the mean's whole part, then around the mean itself.
+    around = F.col("spp_600") - mean * (F.col("sp_600") * 2 - mean * n.cast("decimal(20,0)")).cast("decimal(38,0)")
+    variance = (around.cast("double") - rest * rest / n) / n / F.lit(10.0 ** (2 * s))
     volatility = F.when(F.col("n_600") < 2, F.lit(0.0)).otherwise(F.sqrt(variance))
     return sums.select(
         "arrival_seq", "symbol",
