@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tickwise.operators import training as trees
-from tickwise.operators.lifecycle import NoProductionModel
+from tickwise.operators.lifecycle import NoProductionModel, validate_serving
 from tickwise.plans import ingest, lifecycle, serving, store, training
 from tickwise.sources.envelopes import decode_frames
 from tickwise.sources.tables import Tables
@@ -82,8 +82,12 @@ def test_without_a_production_version_the_listing_fails_and_the_rule_scores(spar
     for name in ("model_versions", "feature_log", "score_requests", "model_trees"):
         getattr(t, name).write.parquet(str(tmp_path / f"{name}.parquet"))
     t.stage_changes.limit(0).write.parquet(str(tmp_path / "stage_changes.parquet"))
+    with pytest.warns(UserWarning, match="no model version is in Production"):
+        listing = lifecycle.production_model(spark, str(tmp_path), checks=str(tmp_path / "checks"))
+    assert listing.count() == t.model_versions.count() and not listing.where("serving").count()
+    assert [r.valid for r in spark.read.parquet(str(tmp_path / "checks")).collect()] == [False]
     with pytest.raises(NoProductionModel):
-        lifecycle.production_model(spark, str(tmp_path))
+        validate_serving(listing)
     assert {r.model_version for r in serving.model_score(spark, str(tmp_path)).collect()} == {"fallback-v0"}
 
 

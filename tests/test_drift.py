@@ -116,13 +116,53 @@ def test_insufficient_data(spark):
     assert s.status == "insufficient_data" and s.drift_score == 0 and s.column_drift == {}
 
 
-def test_hourly_rows_equal_single_instant(spark, sf01):
+def test_shared_counts_equal_single_instants(spark, sf01):
     from tickwise.sources.tables import Tables
     h = Tables(spark, sf01).feature_log
-    one = drift.row_counts(drift.side_rows(h, AS_OF), ["as_of"]).first()
-    many = drift.row_counts(drift.side_rows_hourly(h, AS_OF - timedelta(hours=2), AS_OF), ["as_of"])
-    got = many.where(F.col("as_of") == F.lit(AS_OF)).first()
-    assert (got.baseline_samples, got.current_samples) == (one.baseline_samples, one.current_samples)
+    last = h.agg(F.max("computed_at")).first()[0].astimezone(timezone.utc)  # a window that ends on a row
+    as_ofs = [AS_OF, AS_OF - timedelta(hours=2), AS_OF - timedelta(minutes=90), AS_OF - timedelta(hours=24, seconds=1), last]
+    rows, values = (df.collect() for df in drift.counts_at(h, as_ofs))
+    for as_of in as_ofs:
+        side = drift.side_rows(h, as_of)
+        own = lambda found, *names: {tuple(r[n] for n in names) for r in found if r.as_of.astimezone(timezone.utc) == as_of}
+        one = drift.row_counts(side, ["as_of"]).collect()
+        assert own(rows, "baseline_samples", "current_samples") == {(r.baseline_samples, r.current_samples) for r in one}
+        names = ("feature", "value", "cb", "cc")
+        one = drift.value_counts(drift.long_values(side, ["as_of"]), ["as_of"]).collect()
+        assert own(values, *names) == {tuple(r[n] for n in names) for r in one}
+
+
+def test_any_instant_is_stored_as_its_check_says(spark, sf01, tmp_path):
+    as_of = AS_OF - timedelta(hours=11, minutes=30)
+    stored = jobs.drift_report_store(spark, sf01, [as_of - timedelta(hours=1), as_of], str(tmp_path / "store")).first()
+    check = jobs.drift_check(spark, sf01, as_of, str(tmp_path / "one"), str(tmp_path / "alerts")).first()
+    assert check.status == "ok" and (stored.status, stored.drift_score, stored.drift_detected, stored.generated_at) == (
+        check.status, check.drift_score, check.drift_detected, check.generated_at)
+
+
+def test_trend_gives_the_checks_of_every_hour(spark, sf01):
+    trend = jobs.drift_trend(spark, sf01).collect()
+    assert len(trend) == 360
+    drifted = {}
+    for r in trend:
+        drifted[r.as_of] = drifted.get(r.as_of, 0) + r.drifted
+    assert drifted == {r.as_of: r.n_drifted_features for r in jobs.drift_backfill(spark, sf01).collect()}
+    assert any(drifted.values())
+    one = {r.feature: tuple(r) for r in jobs.column_drift(spark, sf01).collect()}
+    assert {r.feature: (r.feature, r.test, r.score, r.drifted) for r in trend if r.as_of.astimezone(timezone.utc) == AS_OF} == one
+    for r in trend:
+        assert r.first_drifted_at == min((x.as_of for x in trend if x.feature == r.feature and x.drifted), default=None)
+
+
+def test_verdict_cap_and_worst_feature(spark, sf01):
+    columns = {r.feature: r for r in jobs.column_drift(spark, sf01).collect()}
+    n = sum(r.drifted for r in columns.values())
+    assert tuple(jobs.dataset_drift(spark, sf01).first()) == (n, 5, n / 5, n / 5 >= 0.5)
+    worst = jobs.worst_feature(spark, sf01).first()
+    assert worst.score == max(r.score for r in columns.values()) and columns[worst.feature].score == worst.score
+    sides = {r.side: r.n_rows for r in jobs.drift_windows(spark, sf01).collect()}
+    got = {r.side: r["count"] for r in jobs.drift_sample_cap(spark, sf01, cap=50).groupBy("side").count().collect()}
+    assert got == {side: min(50, rows) for side, rows in sides.items() if rows}
 
 
 def test_backfill_matches_single_checks(spark, sf01):

@@ -5,8 +5,8 @@ group such as symbol, feature), so one check, an hourly backfill and a
 per-symbol check are the same plan with different keys:
 
 1. ``side_rows``: history rows tagged ``baseline`` (``[as_of-48h, as_of-24h)``)
-   or ``current`` (``[as_of-1h, as_of]``). For many instants, each row is
-   exploded to the full hours whose windows contain it.
+   or ``current`` (``[as_of-1h, as_of]``). For many instants, ``counts_at``
+   counts what their overlapping windows share only once.
 2. ``value_counts``: per key and distinct value, baseline and current counts
    (null and NaN left out): a partial aggregate, so duplicates and hot
    values cost nothing extra.
@@ -74,41 +74,61 @@ def side_rows(history: DataFrame, as_of: datetime, group: list[str] | None = Non
                        *schemas.MODEL_FEATURES)
 
 
-def side_rows_hourly(history: DataFrame, first: datetime, last: datetime,
-                     group: list[str] | None = None) -> DataFrame:
-    """Rows of both sides for every full hour ``as_of`` in ``[first, last]``.
+HOUR_US = 3600 * US
 
-    A row at time t is current for hours in ``[t, t+1h]`` and baseline for
-    hours in ``(t+24h, t+48h]``, so it is exploded to at most 26 instants
-    (plain arithmetic over a generated offset, so it stays in generated code).
+
+def _pieces(as_ofs: list[datetime]) -> tuple[list[tuple], list[tuple]]:
+    """Cut time where a window of any instant starts or ends, hour by hour.
+
+    Returns ``(hour, cuts)`` for every hour that a window touches, and
+    ``(hour, piece, as_of, side)`` for every window that holds a piece of one.
+    """
+    spans, cuts = [], {}
+    for as_of in as_ofs:
+        for side, ends in windows_for(as_of).items():
+            low, high = (round(end.timestamp() * US) for end in ends)
+            high += side == "current"  # its end is inside
+            spans.append((as_of, side, low, high))
+            for hour in range(low // HOUR_US, (high - 1) // HOUR_US + 1):
+                cuts.setdefault(hour, set())
+            for cut in (low, high):
+                if cut % HOUR_US and cut // HOUR_US in cuts:
+                    cuts[cut // HOUR_US].add(cut)
+    within = {hour: sorted(found) for hour, found in cuts.items()}
+    members = []
+    for as_of, side, low, high in spans:
+        for hour in range(low // HOUR_US, (high - 1) // HOUR_US + 1):
+            starts = [hour * HOUR_US, *within[hour]]
+            members += [(hour, piece, as_of, side) for piece, start in enumerate(starts) if low <= start < high]
+    return list(within.items()), members
+
+
+def counts_at(history: DataFrame, as_ofs: list[datetime]) -> tuple[DataFrame, DataFrame]:
+    """``row_counts`` and ``value_counts`` by ``as_of`` for many instants in one job.
+
+    Windows overlap, so rows are first counted per piece of time that all
+    windows hold or leave as a whole; each instant then adds up its pieces.
     """
-    hour = 3600 * US
-    tu = F.unix_micros("computed_at")
-    lo_us, hi_us = int(first.timestamp() * US), int(last.timestamp() * US)
-
-    def clipped(a: Column, b: Column) -> tuple[Column, Column]:
-        a = F.greatest(a, F.lit(lo_us))
-        n = F.greatest(F.floor((F.least(b, F.lit(hi_us)) - a) / F.lit(hour)) + 1, F.lit(0))
-        return a, n
-
-    cur_a, cur_n = clipped(F.ceil(tu / F.lit(hour)) * hour, F.floor((tu + hour) / F.lit(hour)) * hour)
-    base_a, base_n = clipped(F.floor((tu + 24 * hour) / F.lit(hour)) * hour + hour,
-                             F.floor((tu + 48 * hour) / F.lit(hour)) * hour)
-    g = group or []
-    parallelism = history.sparkSession.sparkContext.defaultParallelism
-    if history.rdd.getNumPartitions() < parallelism:
-        # Each row becomes up to 26; spread a small input before multiplying it.
-        history = history.repartition(parallelism)
-    d = history.select(*g, *schemas.MODEL_FEATURES, cur_a.alias("__ca"), cur_n.alias("__cn"),
-                       base_a.alias("__ba"), base_n.alias("__bn"))
-    d = d.where(F.col("__cn") + F.col("__bn") > 0).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), (F.col("__cn") + F.col("__bn") - 1).cast("long")))
-        .alias("__i"))
-    is_cur = F.col("__i") < F.col("__cn")
-    at = F.when(is_cur, F.col("__ca") + F.col("__i") * hour).otherwise(
-        F.col("__ba") + (F.col("__i") - F.col("__cn")) * hour)
-    return d.select(F.timestamp_micros(at).alias("as_of"), *g,
-                    F.when(is_cur, "current").otherwise("baseline").alias("side"), *schemas.MODEL_FEATURES)
+    spark = history.sparkSession
+    hours, members = _pieces(as_ofs)
+    hours = spark.createDataFrame(hours, "hour long, cuts array<long>")
+    members = F.broadcast(spark.createDataFrame(members, "hour long, piece int, as_of timestamp, side string"))
+    t = F.unix_micros("computed_at")
+    spans = [end for as_of in (min(as_ofs), max(as_ofs)) for ends in windows_for(as_of).values() for end in ends]
+    rows = (history.where(F.col("computed_at").between(F.lit(min(spans)), F.lit(max(spans))))
+            .withColumn("hour", F.floor(t / HOUR_US)).join(F.broadcast(hours), "hour")
+            .withColumn("piece", F.size(F.filter("cuts", lambda cut: cut <= t)))
+            .select("hour", "piece", F.lit("").alias("side"), *schemas.MODEL_FEATURES))
+    values = long_values(rows, ["hour", "piece"]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+    def by_instant(df: DataFrame, keys: list[str], names: tuple[str, str]) -> DataFrame:
+        pieces = df.groupBy("hour", "piece", *keys).agg(F.count(F.lit(1)).alias("n")).join(members, ["hour", "piece"])
+        return pieces.groupBy("as_of", *keys).agg(*(
+            F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0)).alias(name)
+            for side, name in zip(("baseline", "current"), names)))
+
+    return (by_instant(rows, [], ("baseline_samples", "current_samples")),
+            by_instant(values, ["feature", "value"], ("cb", "cc")))
 
 
 def row_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -205,13 +225,18 @@ def _cdf(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def feature_tests(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and feature: sizes, distinct baseline values, KS statistic and
-    p-value, Wasserstein distance (raw and normed), chi-square p-value and
-    Jensen-Shannon distance."""
+    """``tests_of_counts`` for ``long_values``."""
+    return tests_of_counts(value_counts(values, keys), keys)
+
+
+def tests_of_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and feature, from ``value_counts``: sizes, distinct baseline
+    values, KS statistic and p-value, Wasserstein distance (raw and normed),
+    chi-square p-value and Jensen-Shannon distance."""
     k = [*keys, "feature"]
     # Every statistic below reads the per-value counts; materialise them once
     # (a reliable checkpoint, so the exploded input is scanned a single time).
-    counts = value_counts(values, keys).checkpoint()
+    counts = counts.checkpoint()
     sizes = counts.groupBy(*k).agg(F.sum("cb").alias("n_b"), F.sum("cc").alias("n_c"),
                                    F.count_if(F.col("cb") > 0).alias("k_b"),
                                    F.count_if((F.col("cb") == 0) & (F.col("cc") > 0)).alias("unseen"),
@@ -274,14 +299,24 @@ def all_features(keys_df: DataFrame, features=schemas.MODEL_FEATURES) -> DataFra
     return keys_df.select("*", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
 
 
+def enough_rows() -> Column:
+    """Whether both sides of ``row_counts`` are large enough to compare."""
+    return (F.col("baseline_samples") > MIN_BASELINE_ROWS) & (F.col("current_samples") > MIN_CURRENT_ROWS)
+
+
 def summaries(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One drift summary per key: status, verdicts and the per-feature score map."""
-    counts = row_counts(rows, keys)
-    chosen = chosen_test(feature_tests(long_values(rows, keys), keys), keys)
+    """One drift summary per key, from tagged rows."""
+    return summarised(row_counts(rows, keys), value_counts(long_values(rows, keys), keys), keys)
+
+
+def summarised(counts: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """One drift summary per key, from ``row_counts`` and ``value_counts``:
+    status, verdicts and the per-feature score map."""
+    chosen = chosen_test(tests_of_counts(values, keys), keys)
     per_key = chosen.groupBy(*keys).agg(
         F.count_if("drifted").cast("int").alias("n_drifted"),
         F.map_from_entries(F.collect_list(F.struct("feature", "score"))).alias("scores"))
-    ok = (F.col("baseline_samples") > MIN_BASELINE_ROWS) & (F.col("current_samples") > MIN_CURRENT_ROWS)
+    ok = enough_rows()
     n_total = len(schemas.MODEL_FEATURES)
     n_drifted = F.when(ok, F.coalesce("n_drifted", F.lit(0))).otherwise(F.lit(0)).cast("int")
     score = round_half_away(n_drifted / F.lit(float(n_total)), 4)

@@ -3,10 +3,9 @@ the hourly backfill, per-symbol checks and the report store."""
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwise import schemas
 from tickwise.operators import drift
@@ -142,11 +141,10 @@ def drift_check(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
     return s
 
 
-def hourly_summaries(spark: SparkSession, history: DataFrame, as_ofs: list[datetime]) -> DataFrame:
-    """Drift summaries for many full-hour instants in one job; an instant
-    with no rows on either side gets the insufficient-data summary."""
-    rows = drift.side_rows_hourly(history, min(as_ofs), max(as_ofs))
-    s = drift.summaries(rows, KEYS)
+def summaries_at(spark: SparkSession, history: DataFrame, as_ofs: list[datetime]) -> DataFrame:
+    """Drift summaries for many instants in one job; an instant with no rows
+    on either side gets the insufficient-data summary."""
+    s = drift.summarised(*drift.counts_at(history, as_ofs), KEYS)
     grid = spark.createDataFrame([(a,) for a in as_ofs], "as_of timestamp")
     filled = grid.join(s, "as_of", "left")
     empty_map = F.create_map().cast("map<string,double>")
@@ -164,11 +162,28 @@ def _hours(first: datetime, last: datetime) -> list[datetime]:
 def drift_backfill(spark: SparkSession, folder: str, first: datetime = BACKFILL_FIRST,
                    last: datetime = BACKFILL_LAST) -> DataFrame:
     """The drift check for every full hour in ``[first, last]``, in one job."""
-    s = hourly_summaries(spark, Tables(spark, folder).feature_log, _hours(first, last))
+    s = summaries_at(spark, Tables(spark, folder).feature_log, _hours(first, last))
     return s.select("as_of", "status", "drift_detected", "drift_score", "n_drifted_features", "column_drift",
                     "baseline_samples", "current_samples")
 
 
+def drift_trend(spark: SparkSession, folder: str, first: datetime = BACKFILL_FIRST,
+                last: datetime = BACKFILL_LAST) -> DataFrame:
+    """Test, score and verdict of every model feature for every full hour in
+    ``[first, last]``, with the first hour in which the feature drifted.
+
+    An hour with too few rows on a side has no test and no drift.
+    """
+    as_ofs = _hours(first, last)
+    rows, values = drift.counts_at(Tables(spark, folder).feature_log, as_ofs)
+    chosen = drift.chosen_test(drift.tests_of_counts(values, KEYS), KEYS)
+    chosen = chosen.join(rows.where(drift.enough_rows()).select("as_of"), "as_of")
+    grid = drift.all_features(spark.createDataFrame([(a,) for a in as_ofs], "as_of timestamp"))
+    found = grid.join(chosen, ["as_of", "feature"], "left").withColumn("drifted", F.coalesce("drifted", F.lit(False)))
+    drifted_at = F.min(F.when(F.col("drifted"), F.col("as_of"))).over(Window.partitionBy("feature"))
+    return found.select("as_of", "feature", "test", "score", "drifted", drifted_at.alias("first_drifted_at"))
+
+
 def drift_per_symbol(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The drift check per symbol instead of pooling all symbols."""
     s = _summary(spark, folder, as_of, ["symbol"])
@@ -214,18 +229,11 @@ def drift_report_store(spark: SparkSession, folder: str, as_ofs: list[datetime]
     if as_ofs is None:
         as_ofs = _hours(BACKFILL_FIRST, BACKFILL_LAST)
     if as_ofs:
-        s = hourly_summaries(spark, Tables(spark, folder).feature_log, list(as_ofs))
+        s = summaries_at(spark, Tables(spark, folder).feature_log, list(as_ofs))
         append_reports(spark, s.withColumnRenamed("as_of", "generated_at"), root)
     return latest_report(spark, root)
 
 
-def report_json(summary_row) -> str:
-    """A summary row as the JSON document the report endpoint serves."""
-    d = summary_row.asDict(recursive=True)
-    d["generated_at"] = d["generated_at"].isoformat() if d.get("generated_at") else None
-    return json.dumps(d)
-
-
 # DuckDB statements of the samples and the distribution distances, at the
 # default instant 2026-03-05 00:00 UTC.
 _SIDES_SQL = """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import warnings
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.operators import lifecycle
@@ -22,15 +25,25 @@ def stage_history(spark: SparkSession, folder: str, rejects: str | None = None)
     return lifecycle.replay_stages(t.stage_changes, t.model_versions)
 
 
-def production_model(spark: SparkSession, folder: str) -> DataFrame:
+def production_model(spark: SparkSession, folder: str, checks: str | None = None) -> DataFrame:
     """Versions newest first with ``serving`` marking the single Production one.
 
-    Raises ``lifecycle.NoProductionModel`` when no version is in Production.
+    The listing is validated: a row with ``valid`` and, if no version is in
+    Production, the ``reason`` is appended to the table ``checks``, and a warning
+    is given. The rows come back either way.
     """
     t = Tables(spark, folder)
     listing = lifecycle.production_listing(t.model_versions,
                                            lifecycle.replay_stages(t.stage_changes, t.model_versions))
-    lifecycle.validate_serving(listing)
+    try:
+        lifecycle.validate_serving(listing)
+        reason = None
+    except lifecycle.NoProductionModel as error:
+        reason = str(error)
+        warnings.warn(reason, stacklevel=2)
+    spark.createDataFrame([(datetime.now(timezone.utc), reason is None, reason)],
+                          "checked_at timestamp, valid boolean, reason string").write.mode("append").parquet(
+        checks or job_folder(spark, "production_checks", "shared"))
     return listing
 
 
