@@ -79,7 +79,9 @@ def train(texts: list[str], good: np.ndarray, pairs: int = 20_000, steps: int =
     With one label or none every text passes, or none does.
     """
     good = np.asarray(good, bool)
-    table = measures(pa.array(texts, pa.string()))
+    rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    # A part at a time, so that the measures' working memory does not grow with the texts.
+    table = np.concatenate([measures(rows["text"][:0]), *(measures(part["text"]) for part in slices(rows, "text"))])
     model = QualityModel(np.zeros(table.shape[1]), np.ones(table.shape[1]), np.zeros(table.shape[1]))
     if good.all() or not good.any():
         model.cut = -1.0 if good.all() else 1.0
