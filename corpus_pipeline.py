@@ -3,16 +3,25 @@
 Each stage takes ``(spark, docs, folder)``, works on all documents that the one
 before it kept, and returns the columns of ``documents``; the last one returns
 token ids. ``folder`` holds the labels and the benchmark.
+
+Rows are told apart by id and text: ids can repeat or be null, and rows equal in
+both share every decision. Null and empty texts are documents like any other.
+Further columns come back unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontaminate, encoding, jaccard, lines, quality
 from tickwise.llm.jobs import held_out, tokenizer_path
-from tickwise.llm.storage import saved, table
+from tickwise.llm.storage import free_names, saved, table
+
+
+def _row_key() -> Column:
+    """What tells a row apart from rows with another id or text."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -23,7 +32,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality ranking accepts."""
     labels = table(spark, folder, "labels").where(~held_out())
-    return quality.quality(docs, labels).where(F.col("score") >= quality.KEEP).select(docs.columns)
+    aside = {c: name for c in docs.columns if c.lower() == "score" for name in free_names(docs, "score")}
+    scored = quality.quality(docs.withColumnsRenamed(aside), labels).where(F.col("score") >= quality.KEEP)
+    return scored.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +45,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.
 
-    Near copies share four fifths of their runs of five words. Rows are told
-    apart by id and text, so an id can repeat or be null; null comes last.
+    Near copies share four fifths of their runs of five words. A null id comes
+    last. Of rows equal in id and text one stays.
     """
-    key = F.xxhash64("doc_id", "text")
+    key = _row_key()
     groups = jaccard.similar_documents(docs.select(key.alias("doc_id"), "text"), shingle=5, similarity=80)
     members = docs.groupBy(key.alias("key")).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
     members = saved(members.join(groups.select(F.col("doc_id").alias("key"), "component_id").distinct(), "key"),
@@ -47,17 +58,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     kept = members.join(first.select(F.col("first.key").alias("key"), F.lit(True).alias("kept")), "key", "left")
     # Only rows that go or repeat are looked up; they are few beside the texts.
     special = saved(kept.where("kept is null or n > 1").select("key", "kept"), "near_copies")
-    keyed = docs.withColumn("key", key)
-    once = keyed.join(special, "key", "left_anti").select(docs.columns)
-    repeated = keyed.join(special.where("kept"), "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
-    return once.union(repeated)
+    name, = free_names(docs, "key")
+    keyed, special = docs.withColumn(name, key), special.withColumnRenamed("key", name)
+    once = keyed.join(special, name, "left_anti").drop(name)
+    repeated = keyed.join(special.where("kept"), name, "left_semi").dropDuplicates([name]).drop(name)
+    return once.unionByName(repeated)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    hits = decontaminate.benchmark_hits(docs, table(spark, folder, "benchmark"))
-    found = hits.where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    hits = decontaminate.benchmark_hits(docs.select(_row_key().alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    name, = free_names(docs, "key")
+    found = hits.where(F.size("hits") > 0).select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, _row_key()).join(found, name, "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
