@@ -1,44 +1,64 @@
 """The direction model: fitting, saved trees and what scoring does with them."""
 
+from datetime import datetime, timezone
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
-from tickwise.operators import training as trees
+from tickwise.operators import scoring, training as trees
+from tickwise import schemas
 from tickwise.operators.lifecycle import NoProductionModel, validate_serving
+from tickwise.operators.registry import Registry
 from tickwise.plans import ingest, lifecycle, serving, store, training
+from tickwise.session import REGISTRY_SETTING
 from tickwise.sources.envelopes import decode_frames
 from tickwise.sources.tables import Tables
 
 
-def _rows(n=4000, seed=0):
+def _rows(spark, label, n=4000, seed=0):
+    """Made-up rows with two features that matter together and one that doesn't."""
     random = np.random.default_rng(seed)
     data = pd.DataFrame(random.normal(size=(n, 3)), columns=["a", "b", "c"])
-    return data, ((data.a > 0) ^ (data.b > 0.3)).astype(int).to_numpy()
+    return spark.createDataFrame(data.assign(label=label(data, random).astype(int)))
+
+
+def _either(data, _):
+    return (data.a > 0) ^ (data.b > 0.3)
 
 
-def test_trees_learn_an_interaction_and_keep_many_rounds():
-    data, label = _rows()
-    model = trees.fit_rows(data, label)
-    new, truth = _rows(seed=1)
-    assert ((model.raw_score({c: new[c].to_numpy() for c in new}) > 0) == truth).mean() > 0.97
-    assert len(model.trees) > 50
+def test_trees_learn_an_interaction_and_score_like_the_fitted_model(spark, monkeypatch):
+    fitted, keep = [], trees.stored_trees
+    monkeypatch.setattr(trees, "stored_trees", lambda s, model, rounds, f: fitted.append(model) or keep(s, model, len(model.treeWeights), f))
+    model = trees.fit(_rows(spark, _either), trees.BoostingParams(rounds=25, learning_rate=0.3), ("a", "b", "c"))
+    new = _rows(spark, _either, seed=1)
+    theirs = fitted[0].transform(new.withColumn("features", array_to_vector(F.array("a", "b", "c"))))
+    both = scoring.model_probability(model, theirs, ("a", "b", "c")).select(
+        "label", "p_up", vector_to_array("probability")[1].alias("p")).toPandas()
+    assert np.allclose(both.p_up, both.p, atol=1e-12)
+    assert ((both.p_up > 0.5) == both.label).mean() > 0.95
     shares = dict(model.importances(("a", "b", "c")))
     assert abs(sum(shares.values()) - 1) < 1e-9 and shares["c"] < 0.05
 
 
-def test_noise_ends_the_rounds_after_the_patience():
-    data, _ = _rows()
-    label = np.random.default_rng(2).integers(0, 2, len(data))
-    params = trees.BoostingParams(patience=7)
-    model = trees.fit_rows(data, label, params)
-    assert model.rounds_run < params.rounds and model.rounds_run - (len(model.trees) - 1) == 7
+def test_the_rounds_end_after_the_patience():
+    assert trees.best_round([3, 2, 1, 2, 2, 0], 2) == (3, True)
+    assert trees.best_round([3, 2, 1, 2, 2, 0], 3) == (6, False)
+    assert trees.best_round([1.0], 5) == (1, False)
 
 
-def test_leaves_keep_their_least_rows():
-    data, label = _rows(300)
-    model = trees.fit_rows(data, label, trees.BoostingParams(min_rows_per_leaf=200, validation_share=0.0))
-    assert all(len(t) == 1 for t in model.trees)
+def test_noise_ends_the_rounds_early(spark):
+    noise = _rows(spark, lambda data, random: random.integers(0, 2, len(data)), n=1500)
+    params = trees.BoostingParams(patience=4)
+    model = trees.fit(noise, params, ("a", "b", "c"))
+    assert len(model.trees) + params.patience <= model.rounds_run < params.rounds
+
+
+def test_leaves_keep_their_least_rows(spark):
+    params = trees.BoostingParams(rounds=2, min_rows_per_leaf=200, validation_share=0.0)
+    assert all(len(t) == 1 for t in trees.fit(_rows(spark, _either, n=300), params, ("a", "b", "c")).trees)
 
 
 def test_classifier_gives_each_test_row_a_probability(spark, sf001):
@@ -91,6 +111,36 @@ def test_without_a_production_version_the_listing_fails_and_the_rule_scores(spar
     assert {r.model_version for r in serving.model_score(spark, str(tmp_path)).collect()} == {"fallback-v0"}
 
 
+def test_the_setting_lets_scoring_find_a_trained_model(spark, sf001, tmp_path):
+    before = set(r.model_version for r in serving.model_score(spark, sf001).select("model_version").distinct().collect())
+    spark.conf.set(REGISTRY_SETTING, str(tmp_path / "registry"))
+    try:
+        run = training.training_run(spark, sf001, params=trees.BoostingParams(rounds=2)).first()
+        Registry(spark, str(tmp_path / "registry")).request_stage(Tables(spark, sf001).stage_changes, run.version, "Production", datetime(2026, 3, 6))
+        assert {r.model_ver for r in serving.batch_predict(spark, sf001).collect()} == {f"v{run.version}"}
+    finally:
+        spark.conf.unset(REGISTRY_SETTING)
+    assert {r.model_version for r in serving.model_score(spark, sf001).collect()} == before
+
+
+def test_both_models_are_rescored_on_rows_unseen_by_either(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    for name in ("feature_log", "stage_changes", "model_trees"):
+        getattr(t, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Models are made up to be as old as the middle of the history, so that half of it is unseen.
+    made = datetime(2026, 3, 3, 12, tzinfo=timezone.utc)
+    t.model_versions.withColumn("creation_timestamp", F.lit(int(made.timestamp() * 1000))).write.parquet(
+        str(tmp_path / "model_versions.parquet"))
+    got = lifecycle.champion_rescore(spark, str(tmp_path)).first()
+    unseen = training.direction_label(spark, sf001).where(F.col("computed_at") > F.lit(made)).toPandas()
+    assert got.n_rows == len(unseen) and got.promote == (got.improvement >= 0)
+    for version, auc in ((got.champion_version, got.champion_auc), (got.challenger_version, got.challenger_auc)):
+        model = Registry(spark, str(tmp_path / "none")).load_model(version, t.model_trees)
+        score = model.raw_score({f: unseen[f].to_numpy(float) for f in schemas.MODEL_FEATURES})
+        up, down = score[unseen.label == 1], score[unseen.label == 0]
+        assert auc == pytest.approx(((up[:, None] > down).mean() + (up[:, None] == down).mean() / 2), abs=1e-9)
+
+
 def test_a_history_without_a_feature_is_refused(spark, sf001, tmp_path):
     Tables(spark, sf001).feature_log.drop("vwap_10m").write.parquet(str(tmp_path / "feature_log.parquet"))
     with pytest.raises(ValueError, match="vwap_10m"):

@@ -38,10 +38,11 @@ def test_duplicate_copies_point_at_each_other(spark):
     assert got == [-1, 100, 105]
 
 
-def test_time_order_numbering(spark):
+@pytest.mark.parametrize("rows_per_piece", [1_000_000, 3])
+def test_time_order_numbering(spark, rows_per_piece):
     h = history(spark, list(range(50)), step_s=600).unionByName(
         history(spark, list(range(50)), symbol="ETHUSDT", step_s=600))
-    out = labels.number_in_time_order(h, bucket_s=3600).orderBy("pos").collect()
+    out = labels.number_in_time_order(h, rows_per_piece=rows_per_piece).orderBy("pos").collect()
     assert [r.pos for r in out] == list(range(1, 101))
     assert all((a.computed_at, a.symbol) <= (b.computed_at, b.symbol) for a, b in zip(out, out[1:]))
 

@@ -15,7 +15,7 @@ def test_training_run_registers_and_scoring_follows(spark, sf01, tmp_path):
     assert run.champion_version == 33 and 0.0 <= run.auc <= 1.0
     assert run.promoted == (run.improvement >= 0)
     r = Registry(spark, reg)
-    assert len(r.load_model(37, Tables(spark, sf01).model_trees).trees) > 1
+    assert any(len(nodes) > 1 for nodes in r.load_model(37, Tables(spark, sf01).model_trees).trees)
     versions, changes, stages = training.current_stages(spark, sf01, r)
     stage = {x.version: x.stage for x in stages.collect()}
     assert stage[37] == ("Production" if run.promoted else "Staging")

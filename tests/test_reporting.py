@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.operators import metrics, reporting
+from tickwise.operators import candles, metrics, reporting
 from tickwise.plans import reporting as jobs
 from tests.helpers import assert_frames_match, duck
 
@@ -61,6 +61,7 @@ def test_approx_quantiles_within_rank_error(spark, sf01):
     ("price_ema", jobs.PRICE_EMA_SQL, ["arrival_seq"]),
     ("recent_history", jobs.RECENT_HISTORY_SQL, ["symbol", "pos"]),
     ("latency_sla", jobs.LATENCY_SLA_SQL, ["n"]),
+    ("price_candles", jobs.PRICE_CANDLES_SQL, ["symbol", "minute_start"]),
     ("rate_limit_audit", jobs.RATE_LIMIT_SQL, ["client_ip", "route", "minute_start"]),
 ])
 def test_matches_sql(spark, sf01, name, sql, key):
@@ -79,3 +80,23 @@ def test_histogram_matches_numpy(spark, sf01):
         assert list(got.n_values) == list(counts), f
         assert np.allclose(got.lo.to_numpy(), edges[:-1], rtol=0, atol=1e-9 * max(1, abs(edges).max()))
         assert got[got.modal].bin.iloc[0] == int(np.argmax(counts)) + 1
+
+
+def test_exact_places_need_few_values_at_a_time(spark):
+    values = sorted([0.1, 0.1, 5000.0] + [i % 97 / 7 for i in range(500)])
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for rank in (0, 1, 250, 497, 501, 502):
+        assert metrics.value_at(df, "x", rank, bins=5, few=4) == values[rank]
+
+
+def test_latency_of_no_predictions(spark, sf01):
+    row = metrics.latency_sla(spark.read.parquet(f"{sf01}/prediction_log.parquet").limit(0)).first()
+    assert row.n == 0 and row.p99_ms is None and row.breach_share is None
+
+
+def test_redelivered_ticks_change_no_candle(spark, odd):
+    feed = spark.read.parquet(f"{odd}/tick_feed.parquet")
+    again = feed.where("event_id is not null").withColumn("arrival_seq", F.col("arrival_seq") + 10**12).withColumn("price", F.col("price") * 2)
+    rows = [{tuple(r) for r in candles.candles(candles.first_deliveries(df)).drop("vwap").collect()} for df in (feed, feed.union(again))]
+    # A second copy only counts where the first had no usable price.
+    assert rows[0] and len(rows[0] - rows[1]) == 0

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tickwise.plans import features, ingest, serving, store
+from tickwise.sources import sinks
 
 
 def test_backfill_rerun_replaces(spark, sf001, tmp_path):
@@ -46,3 +47,19 @@ def test_ingest_writes_quarantine_and_runs(spark, sf001, tmp_path):
     assert run.decoded == ticks.count() and run.decoded + run.rejected == frames
     assert spark.read.parquet(f"{out}/quarantine").where(F.col("reason").isNull()).count() == 0
     assert "key" in spark.read.parquet(f"{out}/ticks").columns
+
+
+def test_an_append_reads_what_it_touches(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(100).selectExpr("id", "id div 10 as day")
+    sinks.append_new(rows, path, "id", "day")
+    late = spark.createDataFrame([(42, 4), (45, 4), (400, 4), (77, 7)], "id long, day long")
+    held = sinks.held_keys(late, path, "id", "day")
+    assert {r.id for r in held.collect()} == set(range(42, 50)) | set(range(70, 80))
+    folders = {name.rsplit("/", 2)[1] for name in held.inputFiles()}
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert folders >= {"day=4", "day=7"} and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(id,42)" in plan and "LessThanOrEqual(id,400)" in plan
+    for _ in range(2):
+        sinks.append_new(late, path, "id", "day")
+    assert spark.read.parquet(path).count() == 101

@@ -48,18 +48,23 @@ def direction_labels(history: DataFrame) -> DataFrame:
 
 
 def number_in_time_order(df: DataFrame, time_col: str = "computed_at", tie: str = "symbol",
-                         bucket_s: int = 3600) -> DataFrame:
+                         rows_per_piece: int = 2_000_000) -> DataFrame:
     """Add ``pos`` 1..n by (time, tie) without a single-task global window.
 
-    Rows are numbered within time buckets, and each bucket is offset by the
-    row count of the buckets before it (a prefix sum over a small table).
+    Hours are cut into equal pieces of time, the busier the more, so that each
+    holds about ``rows_per_piece`` rows. Rows are numbered within a piece, which
+    is offset by the row count of the pieces before it (a prefix sum over a
+    small table).
     """
-    b = F.floor(F.unix_micros(time_col) / F.lit(bucket_s * US)).cast("long")
-    d = df.withColumn("__b", b)
-    counts = d.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select("__b", (F.sum("__n").over(Window.orderBy("__b").rowsBetween(
+    t = F.unix_micros(time_col)
+    d = df.withColumn("__hour", F.floor(t / (3600 * US)))
+    pieces = d.groupBy("__hour").agg(F.ceil(F.count(F.lit(1)) / rows_per_piece).alias("__pieces"))
+    piece = F.floor((t - F.col("__hour") * 3600 * US) * F.col("__pieces") / (3600 * US))
+    d = d.join(pieces, "__hour").withColumn("__piece", piece).drop("__pieces")
+    counts = d.groupBy("__hour", "__piece").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__hour", "__piece", (F.sum("__n").over(Window.orderBy("__hour", "__piece").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)) - F.col("__n")).alias("__off"))
-    w = Window.partitionBy("__b").orderBy(time_col, tie)
-    return (d.join(F.broadcast(offsets), "__b")
+    w = Window.partitionBy("__hour", "__piece").orderBy(time_col, tie)
+    return (d.join(offsets, ["__hour", "__piece"])
             .withColumn("pos", F.col("__off") + F.row_number().over(w))
-            .drop("__b", "__off"))
+            .drop("__hour", "__piece", "__off"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from tickwise.functions.timeparse import utc_floor
@@ -35,15 +37,39 @@ def latency_histogram(log: DataFrame, bounds=LATENCY_BUCKETS_S) -> DataFrame:
         "r.le", "r.cumulative", F.coalesce("sum_s", F.lit(0.0)).alias("sum_s"), "total")
 
 
+def value_at(values: DataFrame, column: str, rank: int, bins: int = 4096, few: int = 100_000) -> float:
+    """The value at place ``rank``, from 0, of ``column`` in ascending order.
+
+    Each pass counts rows in equal ranges and goes on with the one that holds
+    the place, until ``few`` rows are left or the range is a single value; only
+    then are values ordered. No task holds all values, however many there are.
+    """
+    while True:
+        low, high, n = values.agg(F.min(column), F.max(column), F.count(column)).first()
+        if low == high:
+            return low
+        if n <= few:
+            return values.orderBy(column).offset(rank).select(column).first()[0]
+        width = high / bins - low / bins
+        place = F.least(F.floor((F.col(column) - low) / width), F.lit(bins - 1))
+        for row in values.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n")).orderBy("bin").collect():
+            if rank < row.n:
+                break
+            rank -= row.n
+        values = values.where(place == row.bin)
+
+
 def latency_sla(log: DataFrame, sla_ms: float = SLA_MS) -> DataFrame:
     """Breaches of the latency target, exact p99 (linear interpolation) and the latest latency."""
-    p = unique_predictions(log)
+    p = unique_predictions(log).select("latency_ms", "logged_at").checkpoint()
+    place = 0.99 * (p.count() - 1)
+    below, above = (value_at(p, "latency_ms", round_(place)) if place >= 0 else None for round_ in (math.floor, math.ceil))
+    p99 = below + (place - math.floor(place)) * (above - below) if place >= 0 else None
     return p.agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("latency_ms") >= sla_ms).alias("breaches"),
-                 F.percentile("latency_ms", 0.99).alias("p99_ms"),
                  F.max_by("latency_ms", F.struct("logged_at", "latency_ms")).alias("last_ms")
-                 ).select("n", "breaches", (F.col("breaches") / F.col("n")).alias("breach_share"),
-                          "p99_ms", "last_ms")
+                 ).select("n", "breaches", F.try_divide("breaches", "n").alias("breach_share"),
+                          F.lit(p99).cast("double").alias("p99_ms"), "last_ms")
 
 
 def latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

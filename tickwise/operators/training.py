@@ -1,7 +1,7 @@
 """Boosted trees for the direction classifier: fitting, storing and scoring.
 
-The features are few, so a bounded sample of labelled rows fixes the trees;
-they are fitted on binned values in numpy and apply to any number of rows.
+Spark ML grows the trees on all training rows. They are kept as plain lists of
+nodes, the form in which models are stored and scored.
 """
 
 from __future__ import annotations
@@ -9,17 +9,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise import schemas
+from tickwise.session import job_folder
 
 
 @dataclass(frozen=True)
 class BoostingParams:
     """Boosted-tree settings: up to ``rounds`` trees, ending early when the loss
     on a validation slice of the training rows has not improved for ``patience``
-    rounds. At most ``max_rows`` labelled rows are used, chosen by a hash."""
+    rounds."""
 
     rounds: int = 200
     patience: int = 20
@@ -31,7 +33,7 @@ class BoostingParams:
     seed: int = 42
     validation_share: float = 0.1
     max_bins: int = 64
-    max_rows: int = 200_000
+    partitions: int = 8  #: parts that the training rows are dealt into; raise it with their number
 
 
 def _node(feature=None, threshold=None, left=None, right=None, value=None) -> dict:
@@ -70,88 +72,58 @@ class TreeModel:
         return [(f, self.gains.get(f, 0.0) / total if total else 0.0) for f in features]
 
 
-def _grow(codes: np.ndarray, cuts: list[np.ndarray], gradient: np.ndarray, weight: np.ndarray, names, used,
-          params: BoostingParams, gains: dict[str, float]) -> list[dict]:
-    """One tree, level by level, on binned rows."""
-    bins = params.max_bins
-    nodes, at, level = [_node()], np.zeros(len(codes), int), [0]
-    for depth in range(params.max_depth + 1):
-        place = np.full(len(nodes), -1)
-        place[level] = np.arange(len(level))
-        rows = np.flatnonzero(place[at] >= 0)
-        slot = place[at[rows]]
-        g, h = (np.bincount(slot, x[rows], len(level)) for x in (gradient, weight))
-        best = np.full(len(level), 1e-9)
-        choice = np.full((len(level), 2), -1)
-        for f in used if depth < params.max_depth else ():
-            key = slot * bins + codes[rows, f]
-            sums = [np.bincount(key, x, len(level) * bins).reshape(-1, bins).cumsum(1)
-                    for x in (gradient[rows], weight[rows], np.ones(len(rows)))]
-            gl, hl, nl = sums
-            gain = gl**2 / (hl + 1) + (g[:, None] - gl)**2 / (h[:, None] - hl + 1) - (g**2 / (h + 1))[:, None]
-            gain[(nl < params.min_rows_per_leaf) | (nl[:, -1:] - nl < params.min_rows_per_leaf)] = 0
-            cut = gain[:, : len(cuts[f])].argmax(1) if len(cuts[f]) else np.zeros(len(level), int)
-            value = gain[np.arange(len(level)), cut] if len(cuts[f]) else np.zeros(len(level))
-            better = value > best
-            best[better], choice[better] = value[better], np.stack([np.full(len(level), f), cut], 1)[better]
-        following = []
-        for i, node in enumerate(level):
-            f, cut = choice[i]
-            if f < 0:
-                nodes[node] = _node(value=float(params.learning_rate * g[i] / (h[i] + 1)))
-                continue
-            nodes[node] = _node(names[f], float(cuts[f][cut]), len(nodes), len(nodes) + 1)
-            gains[names[f]] = gains.get(names[f], 0.0) + float(best[i])
-            own = rows[slot == i]
-            at[own] = len(nodes) + (codes[own, f] > cut)
-            following += [len(nodes), len(nodes) + 1]
-            nodes += [_node(), _node()]
-        level = following
-        if not level:
-            break
-    return nodes
-
-
-def fit_rows(data: pd.DataFrame, label: np.ndarray, params: BoostingParams = BoostingParams()) -> TreeModel:
-    """Fit on the columns of ``data``; a seeded slice of the rows ends the rounds early."""
-    names, label = list(data.columns), np.asarray(label, float)
-    random = np.random.default_rng(params.seed)
-    values = data.to_numpy(float)
-    held = random.random(len(values)) < params.validation_share
-    if held.all() or not held.any():
-        held[:] = False
-    cuts = [np.unique(np.nanquantile(values[:, f], np.linspace(0, 1, params.max_bins + 1)[1:-1]))
-            for f in range(len(names))]
-    codes = np.stack([np.searchsorted(c, values[:, f]) for f, c in enumerate(cuts)], 1)
-    share = np.clip(label[~held].mean(), 1e-6, 1 - 1e-6)
-    model = TreeModel([[_node(value=float(np.log(share / (1 - share))))]])
-    score = np.full(len(values), model.trees[0][0]["value"])
-    best, best_trees, gains_at_best = np.inf, 1, {}
-    for _ in range(params.rounds):
-        p = 1 / (1 + np.exp(-score))
-        rows = np.flatnonzero(~held & (random.random(len(values)) < params.row_sampling))
-        used = random.permutation(len(names))[: max(1, round(params.feature_sampling * len(names)))]
-        tree = _grow(codes[rows], cuts, (label - p)[rows], (p * (1 - p))[rows], names, used, params, model.gains)
-        model.trees.append(tree)
-        score += TreeModel([tree]).raw_score({c: values[:, f] for f, c in enumerate(names)})
-        model.rounds_run += 1
-        if held.any():
-            signed = np.where(label[held] == 1, -score[held], score[held])
-            loss = float(np.logaddexp(0, signed).mean())
-            if loss < best:
-                best, best_trees, gains_at_best = loss, len(model.trees), dict(model.gains)
-            elif len(model.trees) - best_trees >= params.patience:
-                break
-    if held.any() and best_trees > 1:
-        model.trees, model.gains = model.trees[:best_trees], gains_at_best
-    return model
+def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
+    """The round with the least loss before ``patience`` rounds bring no better one, and whether they ran out."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def stored_trees(spark: SparkSession, model: GBTClassificationModel, rounds: int, features) -> TreeModel:
+    """The first ``rounds`` trees of a fitted model as nodes, read from its saved form."""
+    folder = job_folder(spark, "boosted_trees")
+    model.write().save(folder)
+    weights, out = model.treeWeights, TreeModel([[] for _ in range(rounds)], rounds_run=len(model.treeWeights))
+    saved = spark.read.parquet(f"{folder}/data").where(F.col("treeID") < rounds)
+    for tree, node in saved.select("treeID", "nodeData").orderBy("treeID", "nodeData.id").collect():
+        if node.leftChild < 0:
+            # The fitted model gives UP the probability 1 / (1 + exp(-2 * score)).
+            out.trees[tree].append(_node(value=2 * weights[tree] * node.prediction))
+            continue
+        name = features[node.split.featureIndex]
+        out.trees[tree].append(_node(name, node.split.leftCategoriesOrThreshold[0], node.leftChild, node.rightChild))
+        out.gains[name] = out.gains.get(name, 0.0) + weights[tree] * node.gain * node.rawCount
+    return out
 
 
 def fit(train: DataFrame, params: BoostingParams = BoostingParams(), features=schemas.MODEL_FEATURES,
         label: str = "label") -> TreeModel:
-    """Fit on ``train``, or on its ``max_rows`` rows with the smallest hashes."""
-    columns = [F.col(f).cast("double").alias(f) for f in features]
-    order = F.xxhash64(F.lit(params.seed), *[F.col(c) for c in train.columns])
-    rows = (train.select(*columns, F.col(label).cast("int").alias("__label"), order.alias("__order"))
-            .orderBy("__order", *features, "__label").limit(params.max_rows).toPandas())
-    return fit_rows(rows[list(features)], rows["__label"].to_numpy(), params)
+    """Fit on all rows of ``train``; a slice of them, chosen by a hash, only ends the rounds early.
+
+    Spark ML has no patience of its own, so a fit that was still getting better
+    is repeated with twice the rounds. Rows are dealt and sorted by their values,
+    so the same rows and seed give the same trees.
+    """
+    spark = train.sparkSession
+    values = train.select(*(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features),
+                          F.col(label).cast("double").alias("label"), F.xxhash64(F.lit(params.seed), *train.columns).alias("order"))
+    held = F.pmod(F.col("order"), F.lit(10_000)) < params.validation_share * 10_000
+    rows = (VectorAssembler(inputCols=list(features), outputCol="features").transform(values)
+            .select("features", "label", "order", held.alias("held"))
+            .repartition(params.partitions, "order").sortWithinPartitions("order", "label").checkpoint())
+    slice_, kept = rows.where("held"), rows.where("not held")
+    watched = bool(slice_.head(1)) and bool(kept.head(1))
+    rounds = min(params.rounds, params.patience + params.patience // 2) if watched else params.rounds
+    while True:
+        model = GBTClassifier(
+            maxIter=rounds, stepSize=params.learning_rate, maxDepth=params.max_depth, maxBins=params.max_bins,
+            minInstancesPerNode=params.min_rows_per_leaf, subsamplingRate=params.row_sampling,
+            featureSubsetStrategy=str(params.feature_sampling), seed=params.seed).fit(kept if watched else rows)
+        best, ended = best_round(model.evaluateEachIteration(slice_), params.patience) if watched else (rounds, True)
+        if ended or rounds == params.rounds:
+            return stored_trees(spark, model, best, features)
+        rounds = min(params.rounds, 2 * rounds)

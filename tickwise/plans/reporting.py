@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.functions.timeparse import seconds_between
-from tickwise.operators import metrics, reporting, store
+from tickwise.operators import candles, metrics, reporting, store
 from tickwise.plans.store import DEFAULT_AS_OF
 from tickwise.sources.tables import Tables
 
@@ -54,6 +54,11 @@ def price_ema(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.price_ema(_positive_ticks(spark, folder))
 
 
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low, close, volume and volume-weighted price per symbol and minute, redelivered ticks counted once."""
+    return candles.candles(candles.first_deliveries(Tables(spark, folder).tick_feed))
+
+
 def recent_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, the last 120 positive-price ticks numbered from the newest."""
     return reporting.recent_history(_positive_ticks(spark, folder))
@@ -253,3 +258,18 @@ SELECT i.symbol, f.computed_at, f.current_price, f.momentum_1m,
          AS strength
 FROM instruments i LEFT JOIN f ON f.symbol = i.symbol LEFT JOIN p ON p.symbol = i.symbol
 """
+
+PRICE_CANDLES_SQL = """
+WITH t AS (
+  SELECT arrival_seq, coalesce(symbol, 'UNKNOWN') AS symbol, price, coalesce(volume, 0) AS volume,
+         coalesce(CASE WHEN regexp_full_match(event_time,
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+                  THEN try_cast(event_time AS TIMESTAMPTZ) END, arrived_at) AS ts,
+         event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY arrival_seq) = 1 AS counts
+  FROM tick_feed WHERE price > 0 AND NOT isnan(price))
+SELECT symbol, make_timestamp(epoch_us(ts) // 60000000 * 60000000) AS minute_start,
+       arg_min(price, (ts, arrival_seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, arrival_seq)) AS close, sum(volume)::BIGINT AS volume,
+       coalesce(sum(price * volume) / nullif(sum(volume), 0), 0) AS vwap, count(*) AS n_trades
+FROM t WHERE counts GROUP BY ALL
+"""

@@ -10,7 +10,8 @@ from tickwise import schemas
 from tickwise.operators import scoring, store
 from tickwise.operators.registry import Registry
 from tickwise.plans.training import current_stages
-from tickwise.session import job_folder
+from tickwise.session import job_folder, registry_folder
+from tickwise.sources import sinks
 from tickwise.sources.tables import Tables
 
 PREDICTION_COLS = ["symbol", "prediction", "confidence", "probability", "model_ver", "latency_ms", "logged_at"]
@@ -65,6 +66,7 @@ def _model_calls(scored: DataFrame, model, version: int) -> DataFrame:
 def model_score(spark: SparkSession, folder: str, registry: str | None = None,
                 whitelist=schemas.DEFAULT_WHITELIST) -> DataFrame:
     """Predictions of the Production classifier on the requests' online features."""
+    registry = registry_folder(spark, registry)
     version, model = production_trees(spark, folder, Registry(spark, registry) if registry else None)
     if model is None:
         return rule_score(spark, folder, whitelist)
@@ -98,15 +100,11 @@ def predictions(spark: SparkSession, folder: str, registry: Registry | None,
 def append_prediction_log(spark: SparkSession, preds: DataFrame, path: str) -> DataFrame:
     """Append predictions to the log table once per request.
 
-    The table keeps ``request_id`` so a rerun appends only requests it does
-    not hold yet (an anti join against the stored ids).
+    The table keeps ``request_id``, so a rerun appends only requests it does not
+    hold yet.
     """
-    from tickwise.operators.registry import _exists
     rows = preds.select("request_id", *PREDICTION_COLS)
-    if _exists(spark, path):
-        held = spark.read.parquet(path).select("request_id")
-        rows = rows.join(held, "request_id", "left_anti")
-    rows.write.mode("append").parquet(path)
+    sinks.append_new(rows, path, "request_id")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -130,6 +128,7 @@ def batch_predict(spark: SparkSession, folder: str, registry: str | None = None,
     ``prediction_counts/``. Returns the predictions logged by this run.
     """
     root = out or job_folder(spark, "batch_predict")
+    registry = registry_folder(spark, registry)
     reg = Registry(spark, registry) if registry else None
     preds = predictions(spark, folder, reg, whitelist, rejects=f"{root}/rejects").checkpoint()
     append_prediction_log(spark, preds, f"{root}/prediction_log")

@@ -11,7 +11,7 @@ from tickwise import schemas
 from tickwise.functions.timeparse import utc_date
 from tickwise.operators import evaluation, labels, lifecycle, scoring, split, training
 from tickwise.operators.registry import Registry
-from tickwise.session import job_folder
+from tickwise.session import job_folder, registry_folder
 from tickwise.sources.tables import Tables
 
 SPLIT_HASH_COLS = ["symbol", "computed_at", *schemas.MODEL_FEATURES, "next_avg_price", "label"]
@@ -130,10 +130,11 @@ def training_run(spark: SparkSession, folder: str, registry: str | None = None,
     Labels the history, splits it, fits, measures AUC and accuracy on the
     test split, compares with the Production champion, saves the model
     under a new version, registers it, requests Production (archiving the
-    previous one by the replay rule) or Staging, and appends a run row.
-    Only scalars reach the driver.
+    previous one by the replay rule) or Staging, and appends a run row, all in
+    ``registry``. Without one, the setting ``spark.tickwise.registry`` names it,
+    and scoring jobs then find the new version; otherwise it is a fresh folder.
     """
-    reg = Registry(spark, registry or job_folder(spark, "registry"))
+    reg = Registry(spark, registry_folder(spark, registry) or job_folder(spark, "registry"))
     versions, changes, stages = current_stages(spark, folder, reg)
     run_id = uuid.uuid4().hex
     now = now or datetime.now(timezone.utc)

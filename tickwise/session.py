@@ -7,20 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    # Every "now" is an explicit UTC instant; keep rendering in UTC as well.
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime options the jobs are tuned for (all runtime-settable)."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+#: Names the folder of the model registry that training adds to and scoring reads.
+REGISTRY_SETTING = "spark.tickwise.registry"
+
+
+def registry_folder(spark: SparkSession, path: str | None = None) -> str | None:
+    """The model registry: ``path``, or else the one that the session's setting names, or None."""
+    return path or spark.conf.get(REGISTRY_SETTING, None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -17,14 +17,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .parquet(path))
 
 
-def append_new(df: DataFrame, path: str, partition_col: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
-    spark = df.sparkSession
+def exists(spark: SparkSession, path: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        held = spark.read.schema(df.schema).parquet(path).select(key)
-        df = df.join(held, key, "left_anti").select(df.columns)
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def held_keys(df: DataFrame, path: str, key: str, partition_col: str | None = None) -> DataFrame:
+    """The keys in the table at ``path`` that rows of ``df`` could repeat.
+
+    Only the partitions and the range of keys that ``df`` has are read, so the
+    cost follows what is appended and not what is stored.
+    """
+    low, high, parts = df.agg(F.min(key), F.max(key), F.collect_set(partition_col or F.lit(0))).first()
+    held = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(key).between(F.lit(low), F.lit(high)))
+    return (held.where(F.col(partition_col).isin(parts)) if partition_col else held).select(key)
+
+
+def append_new(df: DataFrame, path: str, key: str, partition_col: str | None = None) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet.
+
+    A key is always stored in the same partition.
+    """
+    if exists(df.sparkSession, path):
+        df = df.join(held_keys(df, path, key, partition_col), key, "left_anti").select(df.columns)
+    df.write.mode("append").partitionBy(*([partition_col] if partition_col else [])).parquet(path)
 
 
 def write_feature_history(spark: SparkSession, features: DataFrame, out: str | None,

@@ -15,7 +15,7 @@ from tickwise.functions.timeparse import utc_date
 from tickwise.operators import scoring, store
 from tickwise.operators.registry import Registry, _exists
 from tickwise.operators.windows import WindowPlan
-from tickwise.session import job_folder
+from tickwise.session import job_folder, registry_folder
 from tickwise.sources.tables import Tables
 from tickwise.sources.ticks import with_tick_defaults
 from tickwise.streaming.features import FEATURE_COLS, stream_feature_rows
@@ -159,6 +159,7 @@ def stream_predict(spark: SparkSession, folder: str, registry: str | None = None
     """
     from tickwise.plans.serving import production_trees
     root = out or job_folder(spark, "stream_predict")
+    registry = registry_folder(spark, registry)
     reg = Registry(spark, registry) if registry else None
     requests = read_stream(spark, folder, "score_requests", max_files_per_trigger)
     history = Tables(spark, folder).feature_log.where(F.col("symbol").isin(*whitelist))
