@@ -110,6 +110,30 @@ def test_names_alone_do_not_rule_out_articles(spark):
     assert texts_of(spark, pages) == ["One text", "Two", "Three Earlier 9", "Four"]
 
 
+def test_headings_that_recur_stay_above_their_text(spark):
+    page = ("<article><h1>Title {0}</h1><h2>Summary</h2><p>Short {0}.</p><section><h2>Conclusion</h2><p>End {0}.</p></section>"
+            "<div class=promo>Subscribe now</div></article>")
+    for n in (1, 2, 3, 8):
+        got = texts_of(spark, [page.format(i) for i in range(n)])
+        promo = "" if n >= html.RECURS else " Subscribe now"
+        assert got == [f"Title {i} Summary Short {i}. Conclusion End {i}.{promo}" for i in range(n)]
+
+
+def test_an_article_counts_in_a_wrapper_named_for_what_is_beside_it(spark):
+    pages = ["<div class='layout has-sidebar'><article>The whole story, at length</article></div><p>Other</p>",
+             "<div class=sidebar><article>Teaser</article></div><p>The whole story, at length</p>",
+             "<div class=comments><article>A long reply by a reader of this page</article></div><p>The story</p>"]
+    assert texts_of(spark, pages) == ["The whole story, at length"] * 2 + ["The story"]
+
+
+def test_odd_page_tables(spark):
+    schema = "page_id long, url string, html string, host string, text int"
+    assert html.extracted(spark.createDataFrame([], schema)).count() == 0
+    long = "<article>" + "<p>word &amp; word</p>" * 30_000
+    rows = html.extracted(spark.createDataFrame([(1, "https://a.example", long, "h", 1)] * 2, schema)).collect()
+    assert [r.text for r in rows] == [" ".join(["word & word"] * 30_000)] * 2
+
+
 def test_deep_containers_and_late_names_count(spark):
     deep = "<div>" * 40
     pages = [f"<body>{deep}<article>Text</article><div>Other</div>",

@@ -1,11 +1,13 @@
 """Main text of web pages, by the template that pages of one host share.
 
 A page is read as blocks of text, each in nested containers. Blocks and
-containers that recur on most pages of a host make up its template. A block
-that recurs word for word is left out, wherever it stands. What lies between
-are slots: the innermost template container around a block. Slots for articles
-give the main text. Names of containers are only a hint: inside an article they
-count only where the template has the container too.
+containers that recur on most pages of a host make up its template. A container
+in which every block recurs word for word is left out, wherever it stands; a
+heading that recurs above text of its own stays. What lies between are slots: the
+innermost template container around a block. Slots for articles give the main
+text. Names of containers are only a hint: inside an article they count only where
+the template has the container too, and a wrapper named for a sidebar or menu
+beside the article does not rule out the article in it.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.storage import saved
+
 #: What recurs on more than half of a host's different pages, and on so many, is part of its template.
 RECURS = 3
 
@@ -49,6 +53,8 @@ _ASIDE = frozenset("nav footer aside form dialog menu navbar navigation sidebar
 #: The same, but only outside an article, whose own header holds its title.
 _OUTER = frozenset(["header", "masthead", "topbar"])
 _ARTICLE = frozenset(["article", "main"])
+#: Words that can name a wrapper after what stands beside the article in it.
+_LAYOUT = _OUTER | frozenset("nav navbar navigation menu sidebar toolbar banner search".split())
 
 
 class Container(NamedTuple):
@@ -56,9 +62,10 @@ class Container(NamedTuple):
 
     parent: int
     key: int  # the same for containers of equal names in equal containers
-    kind: int  # 0: left out, 1: may be main text, 2: in an article
-    by_element: bool  # left out by its element, not by a name
-    doubtful: bool  # in an article, with a name of what is not
+    kind: int  # 0: left out, 1: may be main text, 2: in an article whose wrapper is left out, 3: in an article
+    by_element: bool = False  # left out by its element, not by a name
+    doubtful: bool = False  # in an article, with a name of what is not
+    layout: bool = False  # left out by names that an article inside overrides
 
 
 class Block(NamedTuple):
@@ -80,19 +87,22 @@ def _inner(containers: list[Container], at: int, element: str, attributes: str)
     found = " ".join(filter(None, (x for names in _NAMES.findall(attributes) for x in names))).lower()
     words = re.findall(r"[a-z]+", found)
     key = _hash(outer.key, " ".join([element, *words]))
-    never = outer.by_element or element in _NEVER
-    if never or not outer.kind:
-        return Container(at, key, 0, never, False)
+    if outer.by_element or element in _NEVER:
+        return Container(at, key, 0, by_element=True)
     names = {element} if element in _ALWAYS else {element, *words}
     aside = bool(_ASIDE & names)
-    if outer.kind == 2:
-        return Container(at, key, 2, False, aside)
-    return Container(at, key, 0 if aside or _OUTER & names else 2 if _ARTICLE & names else 1, False, False)
+    layout = (_ASIDE | _OUTER) & names <= _LAYOUT
+    if outer.kind >= 2:
+        return Container(at, key, outer.kind, doubtful=aside)
+    if not outer.kind:
+        return Container(at, key, 2 if outer.layout and element in _ARTICLE else 0, layout=outer.layout and layout)
+    out = aside or _OUTER & names
+    return Container(at, key, 0 if out else 3 if _ARTICLE & names else 1, layout=bool(out) and layout)
 
 
 def blocks(html: str) -> tuple[list[Container], list[Block]]:
     """Containers of a page, outer ones first, and its texts in order."""
-    containers, out = [Container(0, 0, 1, False, False)], []
+    containers, out = [Container(0, 0, 1)], []
     stack, inside, links, at, gap = [], 0, 0, 0, True
 
     def add(text: str) -> None:
@@ -138,8 +148,9 @@ def main_text(html: str, template: dict[int, tuple[bool, bool]]) -> str:
 
     ``template`` tells for the host's containers and blocks whether they mostly
     hold links, and whether they recur on most pages. In a page with an article
-    only the article counts. A page in which nothing is left keeps what no name
-    rules out, or else what no element does.
+    only the article counts. If a name rules out all around the article, it
+    counts if it is longer than what else is there. A page in which nothing is
+    left keeps what no name rules out, or else what no element does.
     """
     containers, texts = blocks(html)
     linked, dropped = [], []
@@ -148,9 +159,10 @@ def main_text(html: str, template: dict[int, tuple[bool, bool]]) -> str:
         linked.append(links)
         dropped.append(bool(i) and dropped[c.parent] or c.doubtful and recurs)
     found = [(containers[b.container], b) for b in texts if b.text.strip()]
-    own = [(c, b) for c, b in found if not dropped[b.container] and _block_key(c, b.text) not in template]
-    best = max((c.kind for c, _ in own), default=0)
-    chosen = ([b.text for c, b in own if c.kind and c.kind == best and (best == 2 or not linked[b.container])]
+    fresh = {b.container for c, b in found if _block_key(c, b.text) not in template}
+    own = [(c, b) for c, b in found if b.container in fresh and not dropped[b.container]]
+    slots = {kind: [b.text for c, b in own if c.kind == kind and (kind > 1 or not linked[b.container])] for kind in (3, 2, 1)}
+    chosen = (slots[3] or max(slots[2], slots[1], key=lambda found: sum(map(len, found)))
               or [b.text for c, b in own if c.kind] or [b.text for c, b in own if not c.by_element]
               or [b.text for c, b in found if c.kind])
     return " ".join(" ".join(chosen).split())
@@ -214,7 +226,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
-    joined = rows.join(templates(rows), "host", "left")
+    # Written first, so that Spark can split a large host's pages over several tasks.
+    joined = rows.join(saved(templates(rows), "page_templates"), "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
