@@ -2,9 +2,11 @@
 
 A line is cut into one segment more than the edits allowed, so a line within
 that distance holds at least one segment unchanged, and not far from its place.
-Segments are indexed under the line's length; each line looks up only those of
-its own substrings that can still lie on the way to an allowed distance. Lines
-that meet in the index are compared with a banded bit-parallel edit distance.
+Segments are as long as the line's length, rounded down, allows. The first half
+of them is laid from the line's start and the rest from its end, where edits
+elsewhere move them least. Each line looks up only those of its own substrings
+that can still lie on the way to an allowed distance. Lines that meet in the
+index are compared with a banded bit-parallel edit distance.
 
 The same is done with words in place of characters: a changed word is many
 edits but one change, and longer lines may have more of them.
@@ -26,75 +28,49 @@ EDITS = 1
 SHORTEST = 24
 #: From so many words on, lines count as one if so many words are changed, added or left out.
 CHANGED_WORDS = ((8, 1), (24, 2), (48, 3))
-_LETTERS = "eanrtios"
 
 
-def _segment(size: Column, edits: int, i: int) -> tuple[Column, Column]:
-    """Start, from 1, and length of segment ``i`` of a line; the last ones are the longer."""
-    parts = edits + 1
-    short, longer = F.floor(size / parts), F.pmod(size, F.lit(parts))
-    before = i * short + F.greatest(F.lit(0), longer - (parts - i))
-    return before + 1, short + F.when(longer > parts - 1 - i, 1).otherwise(0)
+def _keys(size: Column, piece: Callable[[Column, Column], Column], edits: int, least: int,
+          above: int = 1 << 30) -> tuple[list[Column], list[Column]]:
+    """The keys of a line's segments, and further ones under which it finds lines within ``edits`` that are not longer.
 
-
-def _key(size: Column, i: int, piece: Column) -> Column:
-    return F.xxhash64(size, F.lit(i), piece)
-
-
-def _indexed(size: Column, piece: Callable[[Column, Column], Column], edits: int) -> list[Column]:
-    """The keys of a line's segments; ``piece`` cuts one out by its start and length."""
-    return [_key(size, i, piece(*_segment(size, edits, i))) for i in range(edits + 1)]
-
-
-def _probed(size: Column, piece: Callable[[Column, Column], Column], edits: int) -> list[tuple[int, Column]]:
-    """The keys under which a line finds all lines within ``edits`` that are not longer, and how much shorter those are.
-
-    With ``i`` segments before the matching one unmatched, at most ``i`` edits
-    lie before it and ``edits - i`` after it; that bounds its shift.
+    ``piece`` cuts a segment out by its start, from 1, and its length. Only lines
+    of a size from ``least`` to below ``above`` are indexed. For some unchanged segment
+    ``i``, at most ``i`` edits lie before it and ``edits - i`` after it; that
+    bounds its shift from the nearer end.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            start, length = _segment(size - shorter, edits, i)
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [(shorter, _key(size - shorter, i, piece(start + shift, length)))
-                     for shift in range(low, high + 1)]
-    return keys
-
-
-def indexed(line: Column, edits: int) -> list[Column]:
-    """The keys of a line's segments of characters."""
-    return _indexed(F.char_length(line), lambda start, length: F.substring(line, start, length), edits)
-
-
-def probed(line: Column, edits: int) -> list[Column]:
-    """The keys under which a line finds all lines within ``edits`` characters that are not longer."""
-    found = _probed(F.char_length(line), lambda start, length: F.substring(line, start, length), edits)
-    return [key for _, key in found]
-
-
-def _word_keys(words: Column, changed: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
-    """Keys of a line's segments of hashed words, and those to look up; the shorter line tells how many words may change."""
-    size, own, others = F.size(words), [], []
-    for (least, edits), (above, _) in zip(changed, [*changed[1:], (1 << 30, 0)]):
+    step = 2 << edits
+    rounded, before = (n - F.pmod(n, F.lit(step)) for n in (size, size - edits))
+
+    def key(rounded: Column, i: int, shift: int) -> Column:
+        length = F.floor(rounded / (edits + 1))
+        start = i * length if 2 * i <= edits else size - (edits + 1 - i) * length
+        return F.xxhash64(rounded, F.lit(i), piece(F.greatest(F.lit(1), start + 1 + shift), length))
+
+    indexed, near = size.between(least, above - 1), size.between(least, above - 1 + edits)
+    own, further = [F.when(indexed, key(rounded, i, 0)) for i in range(edits + 1)], []
+    for i in range(edits + 1):
+        reach = min(i, edits - i)
+        for shift in range(-reach, reach + 1):
+            further += [F.when(near if shift else near & ~indexed, key(rounded, i, shift)),
+                        F.when(near & (before < rounded), key(before, i, shift))]
+    return own, further
+
+
+def _line_keys(line: Column, words: Column, edits: int, shortest: int,
+               changed: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
+    """Keys of a line's segments of letters and of hashed words, and the further ones to look up."""
+    own, further = _keys(F.char_length(line), lambda start, length: F.substring(line, start, length), edits, shortest)
+    # An edit changes two words at most, so where so many may change, words alone find all.
+    covered = [least for least, most in changed if most >= 2 * edits]
+    if covered:
+        brief = F.size(words) < min(covered) + edits
+        own, further = ([F.when(brief, key) for key in keys] for keys in (own, further))
+    for (least, most), (above, _) in zip(changed, [*changed[1:], (1 << 30, 0)]):
         cut = lambda start, length: F.slice(words, start.cast("int"), length.cast("int"))
-        own += [F.when(size.between(least, above - 1), key) for key in _indexed(size, cut, edits)]
-        others += [F.when((size - shorter).between(least, above - 1), key)
-                   for shorter, key in _probed(size, cut, edits)]
-    return F.array_compact(F.array(*own)), F.array_compact(F.array(*others))
-
-
-def letter_counts(line: Column) -> Column:
-    """How often each common letter occurs, up to 127, one byte each."""
-    counts = (F.least(F.lit(127), F.char_length(line) - F.char_length(F.replace(line, F.lit(letter))))
-              for letter in _LETTERS)
-    return reduce(Column.bitwiseOR, (F.shiftleft(n.cast("long"), 8 * i) for i, n in enumerate(counts)))
-
-
-def _counts_near(a: str, b: str, edits: int) -> Column:
-    """Whether two ``letter_counts`` can belong to lines within ``edits``: an edit changes two counts by one."""
-    gaps = (f"abs((shiftright({a}, {8 * i}) & 127L) - (shiftright({b}, {8 * i}) & 127L))" for i in range(len(_LETTERS)))
-    return F.expr(f"{' + '.join(gaps)} <= {2 * edits}")
+        more = _keys(F.size(words), cut, most, least, above)
+        own, further = own + more[0], further + more[1]
+    return F.array_compact(F.array(*own)), F.array_compact(F.array(*further))
 
 
 def _word_marks(hashes: str) -> Column:
@@ -134,47 +110,61 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.struct(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))))
 
 
-def _candidates(kinds: DataFrame, near: Column) -> DataFrame:
-    """Pairs of different lines that meet in the index, as the places where they stand first.
-
-    ``near`` compares the ``marks`` of one with the ``others`` of the other.
-    """
-    index = kinds.select("first", "marks", F.explode("indexed").alias("segment")).where("segment is not null")
-    probe = (kinds.select(F.col("first").alias("other"), F.col("marks").alias("others"),
-                          F.explode("probed").alias("segment")).where("segment is not null"))
-    met = (index["segment"] == probe["segment"]) & (F.col("first") != F.col("other"))
-    return index.join(probe, met & near).select(
-        F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
-
-
-def _repeats(docs: DataFrame, pairs: DataFrame, separator: str, near: Column) -> DataFrame:
-    """The later lines ``b`` of those ``pairs`` whose parts ``x`` and ``y`` are ``near``."""
-    parts = _parts(docs, pairs, separator)
-    return (pairs.join(parts.select(F.col("place").alias("a"), F.col("parts").alias("x")), "a")
-            .join(parts.select(F.col("place").alias("b"), F.col("parts").alias("y")), "b")
-            .where(near).select("b").distinct())
-
-
-def _with_changed_words(docs: DataFrame, kinds: DataFrame, changed: tuple[tuple[int, int], ...]) -> DataFrame:
-    """Lines ``b`` that stand earlier with a few words changed.
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of each line in ``pairs``, by place."""
+    places = reduce(DataFrame.union, (pairs.select(F.col(c).alias("place")) for c in ("a", "b"))).distinct()
+    # Written first, so that its size decides how it is joined with the documents.
+    wanted = saved(places.groupBy("place.doc_id", "place.text_key").agg(F.collect_list("place.no").alias("numbers"))
+                   .withColumnsRenamed({"doc_id": "id", "text_key": "id_key"}), "repeated_lines")
+    return saved(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")))
+                 .select("doc_id", "text_key", F.explode("numbers").alias("no"), F.split("text", "\n").alias("lines"))
+                 .select(F.struct("doc_id", "text_key", "no").alias("place"), F.get("lines", F.col("no")).alias("line"))
+                 .dropDuplicates(["place"]), "repeated_lines")
+
+
+def _repeats(docs: DataFrame, pairs: DataFrame, edits: int, shortest: int,
+             changed: tuple[tuple[int, int], ...]) -> DataFrame:
+    """The later lines ``b`` of those ``pairs`` that are near; ``gap`` is the number of marks in which a pair differs."""
+    pairs = saved(pairs.groupBy("a", "b").agg(F.min("gap").alias("gap")), "repeated_lines")
+    texts = _texts(docs, pairs)
+
+    def near(pairs: DataFrame, separator: str, allowed: str, most: int) -> DataFrame:
+        parts = F.split("line", separator)
+        return (pairs.join(texts.select(F.col("place").alias("a"), parts.alias("x")), "a")
+                .join(texts.select(F.col("place").alias("b"), parts.alias("y")), "b")
+                .where(F.expr(f"abs(size(x) - size(y)) <= {allowed}") & within("x", "y", most, allowed))
+                .select("b").distinct())
+
+    letters = pairs.where(F.col("gap") <= 3 * edits)
+    long = f"if(least(size(x), size(y)) >= {shortest}, {edits}, -1)"
+    if not changed:
+        return saved(near(letters, "", long, edits), "repeated_lines")
+    cases = " ".join(f"when least(size(x), size(y)) >= {least} then {most}" for least, most in reversed(changed))
+    found = saved(near(pairs, " ", f"(case {cases} else -1 end)", max(most for _, most in changed)), "repeated_lines")
+    return saved(found.union(near(letters.join(found, "b", "left_anti"), "", long, edits)), "repeated_lines")
+
+
+def _near_earlier(docs: DataFrame, kinds: DataFrame, edits: int, shortest: int,
+                  changed: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Lines ``b`` that stand earlier with a few edits or a few words changed.
 
     Under each key, lines are compared with the earliest one first. In a large
     group of variants that settles nearly all; only the others meet all lines
     of their keys.
     """
-    most = max(edits for _, edits in changed)
-    cases = " ".join(f"when least(size(x), size(y)) >= {least} then {edits}" for least, edits in reversed(changed))
-    near = within("x", "y", most, f"case {cases} else 0 end")
-    alike = F.expr(f"first != other and bit_count(marks ^ others) <= {2 * most}")
-    pair = [F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")]
-
-    index = kinds.select("first", F.col("bits").alias("marks"), F.explode("own_words").alias("segment"))
-    probe = kinds.select(F.col("first").alias("other"), F.col("bits").alias("others"),
-                         F.explode("other_words").alias("segment"))
+    # An edit takes up to three words in or out, a changed word is two.
+    most = max([3 * edits, *(2 * most for _, most in changed)])
+    alike = F.expr(f"first != other and bit_count(marks ^ others) <= {most}")
+    pair = [F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b"),
+            F.expr("bit_count(marks ^ others)").alias("gap")]
+
+    index = kinds.select("first", "marks", F.explode("own").alias("segment"))
+    probe = kinds.select(F.col("first").alias("other"), F.col("marks").alias("others"),
+                         F.explode(F.concat("own", "further")).alias("segment"))
     heads = index.groupBy("segment").agg(F.min(F.struct("first", "marks")).alias("head"), F.count("*").alias("c"))
     hits = saved(probe.join(heads, "segment").where("c > 1 or other != head.first")
                  .select("segment", "other", "others", "head.*", "c"), "repeated_lines")
-    found = saved(_repeats(docs, hits.where(alike).select(*pair).distinct(), " ", near), "repeated_lines")
+    found = _repeats(docs, hits.where(alike).select(*pair), edits, shortest, changed)
 
     settled = found.withColumn("settled", F.lit(True))
     shared = hits.where("c > 1").select("segment", "other", "others")
@@ -183,7 +173,7 @@ def _with_changed_words(docs: DataFrame, kinds: DataFrame, changed: tuple[tuple[
              .join(settled.withColumnRenamed("b", "first"), "first", "left"))
     later_open = F.expr("if(first > other, settled, other_settled) is null")
     met = index.join(shared, [index["segment"] == shared["segment"], alike, later_open])
-    return found.union(_repeats(docs, saved(met.select(*pair).distinct(), "repeated_lines"), " ", near))
+    return found.union(_repeats(docs, met.select(*pair), edits, shortest, changed))
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
@@ -208,40 +198,19 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     keyed = docs.select(F.struct(*kept).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_key"))
     lines = _lines(keyed.select("doc_id", "text", "text_key"))
-    long = F.char_length("line") >= shortest
-    keys = [*indexed(F.col("line"), edits), *probed(F.col("line"), edits)]
-    values = {"letters": letter_counts(F.col("line")), **{f"k{i}": key for i, key in enumerate(keys)}}
-    if changed:
-        lines_of_words = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-        own, others = _word_keys(F.col("words"), changed)
-        # Lines with too few words have no keys, so their marks are not needed.
-        marked = F.when(F.size("words") >= changed[0][0], _word_marks("words"))
-        keyed_lines = lines_of_words.select("key", "place", "line", marked.alias("bits"), own.alias("own_words"),
-                                            others.alias("other_words"))
-        by_words = [F.first(c).alias(c) for c in ("bits", "own_words", "other_words")]
-    else:
-        keyed_lines, by_words = lines, []
+    words = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    own, further = _line_keys(F.col("line"), F.col("words"), edits, shortest, changed)
+    keyed_lines = words.select("key", "place", _word_marks("words").alias("marks"), own.alias("own"),
+                               further.alias("further"))
     kinds = saved(keyed_lines.groupBy("key").agg(
         F.min("place").alias("first"), F.count("*").alias("n"),
-        *(F.max(F.when(long, value)).alias(name) for name, value in values.items()), *by_words), "repeated_lines")
-    n = edits + 1
-    near = _candidates(kinds.select("first", F.col("letters").alias("marks"),
-                                    F.array(*(f"k{i}" for i in range(n))).alias("indexed"),
-                                    F.array(*(f"k{i}" for i in range(n, len(keys)))).alias("probed")),
-                       _counts_near("marks", "others", edits))
-    if changed:
-        by_word = saved(_with_changed_words(keyed, kinds, changed), "repeated_lines")
-        near = near.join(by_word, "b", "left_anti").select("a", "b")
-    near = saved(near, "repeated_lines")
-    similar = _repeats(keyed, near, "", within("x", "y", edits))
-    if changed:
-        similar = similar.union(by_word)
-    similar = similar.withColumnRenamed("b", "first")
+        *(F.first(c).alias(c) for c in ("marks", "own", "further"))), "repeated_lines")
+    similar = _near_earlier(keyed, kinds, edits, shortest, changed).distinct().withColumnRenamed("b", "first")
     repeated = kinds.join(similar.withColumn("near", F.lit(True)), "first", "left").where("n > 1 or near")
     gone = (lines.select("key", "place").join(repeated.select("key", "first", "near"), "key")
             .where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
             .groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.no").alias("gone")))
-    gone = gone.withColumnsRenamed({"doc_id": "id", "text_key": "id_key"})
+    gone = saved(gone.withColumnsRenamed({"doc_id": "id", "text_key": "id_key"}), "repeated_lines")
     rest = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("gone", no))
     out = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")), "left")
     return out.select(
@@ -249,14 +218,3 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
           if c == "text" else F.col(f"row.`{c}`").alias(c) for c in kept),
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_removed"))
-
-
-def _parts(docs: DataFrame, pairs: DataFrame, separator: str) -> DataFrame:
-    """The letters or words of the lines in ``pairs``, by place."""
-    places = reduce(DataFrame.union, (pairs.select(F.col(c).alias("place")) for c in ("a", "b"))).distinct()
-    wanted = (places.groupBy("place.doc_id", "place.text_key").agg(F.collect_list("place").alias("places"))
-              .withColumnsRenamed({"doc_id": "id", "text_key": "id_key"}))
-    return (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")))
-            .select(F.explode("places").alias("place"), F.split("text", "\n").alias("lines"))
-            .select("place", F.split(F.get("lines", F.col("place.no")), separator).alias("parts"))
-            .dropDuplicates(["place"]))
