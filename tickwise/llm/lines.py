@@ -31,7 +31,7 @@ CHANGED_WORDS = ((8, 1), (24, 2), (48, 3))
 
 
 def _keys(size: Column, piece: Callable[[Column, Column], Column], edits: int, least: int,
-          above: int = 1 << 30) -> tuple[list[Column], list[Column]]:
+          above: int = 1 << 30) -> tuple[Column, Column]:
     """The keys of a line's segments, and further ones under which it finds lines within ``edits`` that are not longer.
 
     ``piece`` cuts a segment out by its start, from 1, and its length. Only lines
@@ -48,29 +48,35 @@ def _keys(size: Column, piece: Callable[[Column, Column], Column], edits: int, l
         return F.xxhash64(rounded, F.lit(i), piece(F.greatest(F.lit(1), start + 1 + shift), length))
 
     indexed, near = size.between(least, above - 1), size.between(least, above - 1 + edits)
-    own, further = [F.when(indexed, key(rounded, i, 0)) for i in range(edits + 1)], []
-    for i in range(edits + 1):
-        reach = min(i, edits - i)
-        for shift in range(-reach, reach + 1):
-            further += [F.when(near if shift else near & ~indexed, key(rounded, i, shift)),
-                        F.when(near & (before < rounded), key(before, i, shift))]
+    reach = {i: min(i, edits - i) for i in range(edits + 1)}
+    places = [(i, shift) for i, most in reach.items() for shift in range(-most, most + 1)]
+    own = _if(indexed, [key(rounded, i, 0) for i in reach])
+    further = F.concat(_if(near & ~indexed, [key(rounded, i, 0) for i in reach]),
+                       _if(near, [key(rounded, i, shift) for i, shift in places if shift]),
+                       _if(near & (before < rounded), [key(before, i, shift) for i, shift in places]))
     return own, further
 
 
+def _if(condition: Column, keys: list[Column]) -> Column:
+    """``keys`` as an array where the condition holds, and an empty one elsewhere."""
+    none = F.array().cast("array<bigint>")
+    return F.when(condition, F.array(*keys)).otherwise(none) if keys else none
+
+
 def _line_keys(line: Column, words: Column, edits: int, shortest: int,
                changed: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
     """Keys of a line's segments of letters and of hashed words, and the further ones to look up."""
-    own, further = _keys(F.char_length(line), lambda start, length: F.substring(line, start, length), edits, shortest)
+    found = [_keys(F.char_length(line), lambda start, length: F.substring(line, start, length), edits, shortest)]
     # An edit changes two words at most, so where so many may change, words alone find all.
     covered = [least for least, most in changed if most >= 2 * edits]
     if covered:
         brief = F.size(words) < min(covered) + edits
-        own, further = ([F.when(brief, key) for key in keys] for keys in (own, further))
+        found = [tuple(F.when(brief, keys).otherwise(F.array().cast("array<bigint>")) for keys in found[0])]
     for (least, most), (above, _) in zip(changed, [*changed[1:], (1 << 30, 0)]):
         cut = lambda start, length: F.slice(words, start.cast("int"), length.cast("int"))
-        more = _keys(F.size(words), cut, most, least, above)
-        own, further = own + more[0], further + more[1]
-    return F.array_compact(F.array(*own)), F.array_compact(F.array(*further))
+        found.append(_keys(F.size(words), cut, most, least, above))
+    own, further = zip(*found)
+    return F.concat(*own), F.concat(*further)
 
 
 def _word_marks(hashes: str) -> Column:
