@@ -56,6 +56,21 @@ def test_noise_ends_the_rounds_early(spark):
     assert len(model.trees) + params.patience <= model.rounds_run < params.rounds
 
 
+def test_a_model_that_keeps_improving_is_fitted_in_full_only_once(spark, monkeypatch):
+    fits = []
+
+    class Recorded(trees.GBTClassifier):
+        def fit(self, rows):
+            fits.append((self.getMaxIter(), rows.rdd.getNumPartitions()))
+            return super().fit(rows)
+
+    monkeypatch.setattr(trees, "GBTClassifier", Recorded)
+    params = trees.BoostingParams(rounds=16, patience=2, partitions=2, rows_per_partition=1000)
+    model = trees.fit(_rows(spark, _either), params, ("a", "b", "c"))
+    assert len(model.trees) == 16
+    assert fits == [(3, 4), (16, 4)]
+
+
 def test_leaves_keep_their_least_rows(spark):
     params = trees.BoostingParams(rounds=2, min_rows_per_leaf=200, validation_share=0.0)
     assert all(len(t) == 1 for t in trees.fit(_rows(spark, _either, n=300), params, ("a", "b", "c")).trees)

@@ -7,6 +7,7 @@ nodes, the form in which models are stored and scored.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import ceil
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -33,7 +34,8 @@ class BoostingParams:
     seed: int = 42
     validation_share: float = 0.1
     max_bins: int = 64
-    partitions: int = 8  #: parts that the training rows are dealt into; raise it with their number
+    partitions: int = 8  #: least number of parts that the training rows are dealt into
+    rows_per_partition: int = 200_000  #: a larger training set is dealt into more parts, of so many rows
 
 
 def _node(feature=None, threshold=None, left=None, right=None, value=None) -> dict:
@@ -104,17 +106,20 @@ def fit(train: DataFrame, params: BoostingParams = BoostingParams(), features=sc
         label: str = "label") -> TreeModel:
     """Fit on all rows of ``train``; a slice of them, chosen by a hash, only ends the rounds early.
 
-    Spark ML has no patience of its own, so a fit that was still getting better
-    is repeated with twice the rounds. Rows are dealt and sorted by their values,
-    so the same rows and seed give the same trees.
+    Spark ML has no patience of its own, so a short fit comes first. If it was
+    still getting better at its end, one fit with all rounds follows, cut where
+    the patience ran out. Rows are dealt and sorted by their values, into parts
+    whose number depends on the rows alone, so the same rows and seed give the
+    same trees.
     """
     spark = train.sparkSession
     values = train.select(*(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features),
                           F.col(label).cast("double").alias("label"), F.xxhash64(F.lit(params.seed), *train.columns).alias("order"))
     held = F.pmod(F.col("order"), F.lit(10_000)) < params.validation_share * 10_000
+    parts = max(params.partitions, ceil(train.count() / params.rows_per_partition))
     rows = (VectorAssembler(inputCols=list(features), outputCol="features").transform(values)
             .select("features", "label", "order", held.alias("held"))
-            .repartition(params.partitions, "order").sortWithinPartitions("order", "label").checkpoint())
+            .repartition(parts, "order").sortWithinPartitions("order", "label").checkpoint())
     slice_, kept = rows.where("held"), rows.where("not held")
     watched = bool(slice_.head(1)) and bool(kept.head(1))
     rounds = min(params.rounds, params.patience + params.patience // 2) if watched else params.rounds
@@ -126,4 +131,4 @@ def fit(train: DataFrame, params: BoostingParams = BoostingParams(), features=sc
         best, ended = best_round(model.evaluateEachIteration(slice_), params.patience) if watched else (rounds, True)
         if ended or rounds == params.rounds:
             return stored_trees(spark, model, best, features)
-        rounds = min(params.rounds, 2 * rounds)
+        rounds = params.rounds
