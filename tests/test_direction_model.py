@@ -182,3 +182,30 @@ def test_a_second_feed_of_one_date_keeps_the_first(spark, sf001, tmp_path):
 def test_encoding_writes_the_messages(spark, sf001, tmp_path):
     n = ingest.tick_encode(spark, sf001, out=str(tmp_path / "topic")).count()
     assert spark.read.json(str(tmp_path / "topic")).count() == n
+
+
+def test_a_large_training_set_is_grouped_without_losing_rows(spark, monkeypatch):
+    weights = []
+
+    class Recorded(trees.GBTClassifier):
+        def fit(self, rows):
+            weights.append((rows.count(), rows.agg(F.sum("weight")).first()[0]))
+            return super().fit(rows)
+
+    monkeypatch.setattr(trees, "GBTClassifier", Recorded)
+    # Made-up values, rounded so that many rows share their bins; -0.0 is among them.
+    rows = _rows(spark, _either, n=20_000).select(*(F.round(c, 0).alias(c) for c in "abc"), "label")
+    # Without draws, both models see the same rows in each round.
+    every = {"rounds": 10, "validation_share": 0.0, "row_sampling": 1.0, "feature_sampling": 1.0}
+    model = trees.fit(rows, trees.BoostingParams(partitions=2, rows_per_partition=1000, **every), ("a", "b", "c"))
+    groups, total = weights[0]
+    assert groups < 2000 and total == pytest.approx(20_000)
+    single = trees.fit(rows, trees.BoostingParams(**every), ("a", "b", "c"))
+    one, other = (scoring.model_probability(m, rows, ("a", "b", "c")).toPandas().p_up for m in (model, single))
+    assert one.std() > 0.1 and (one - other).abs().mean() < 0.005
+
+
+def test_groups_keep_the_least_rows_of_a_leaf(spark):
+    rows = _rows(spark, _either, n=3000).select(F.round("a", 0).alias("a"), "label")
+    few = trees.BoostingParams(rounds=2, min_rows_per_leaf=1600, validation_share=0.0, partitions=1, rows_per_partition=1000)
+    assert all(len(t) == 1 for t in trees.fit(rows, few, ("a",)).trees)
