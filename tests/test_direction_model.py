@@ -205,6 +205,16 @@ def test_a_large_training_set_is_grouped_without_losing_rows(spark, monkeypatch)
     assert one.std() > 0.1 and (one - other).abs().mean() < 0.005
 
 
+def test_classifier_trained_on_groups_gives_each_test_row_a_probability(spark, sf001, monkeypatch):
+    keep, calls = trees._grouped, []
+    monkeypatch.setattr(trees, "_grouped", lambda *a: calls.append(a) or keep(*a))
+    params = trees.BoostingParams(rounds=3, partitions=1, rows_per_partition=100)
+    out, again = (training.train_classifier(spark, sf001, params).toPandas() for _ in range(2))
+    test = training.stratified_split(spark, sf001).where("split = 'test'").count()
+    assert len(calls) == 2 and len(out) == test and out.probability.between(0, 1).all()
+    assert out.probability.nunique() > 1 and sorted(out.probability) == sorted(again.probability)
+
+
 def test_groups_keep_the_least_rows_of_a_leaf(spark):
     rows = _rows(spark, _either, n=3000).select(F.round("a", 0).alias("a"), "label")
     few = trees.BoostingParams(rounds=2, min_rows_per_leaf=1600, validation_share=0.0, partitions=1, rows_per_partition=1000)
