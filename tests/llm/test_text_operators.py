@@ -183,6 +183,32 @@ def test_lines_with_changed_words_go(spark):
     assert {x.doc_id for x in got} == want and 20 < len(want) < 130
 
 
+def test_many_variants_of_a_line_are_seldom_compared_in_full(spark, monkeypatch):
+    r, compared = random.Random(6), []
+    word = lambda: "".join(r.choices("abcdefgh", k=9))
+    base, rows = [word() for _ in range(80)], []
+    for i in range(200):  # any two differ in about five words, where three may change
+        words = list(base)
+        for at in r.sample(range(80), 3 if i else 0):
+            words[at] = word()
+        rows.append((i, words))
+    rows[0] = (0, [word() if at % 20 == 0 else w for at, w in enumerate(base)])
+    want = {i for i, x in rows if any(sum(a != b for a, b in zip(x, y)) <= 3 for _, y in rows[:i])}
+    saved = lines.saved
+    monkeypatch.setattr(lines, "saved", lambda df, job: compared.append(saved(df, job)) or compared[-1])
+    got = lines.remove_repeated_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string"),
+                                      changed=lines.CHANGED_WORDS).where("n_removed > 0").collect()
+    assert {x.doc_id for x in got} == want
+    assert sum(df.count() for df in compared if df.columns == ["a", "b", "gap"]) < 100
+
+
+def test_only_wanted_lines_are_fetched(spark):
+    docs = spark.createDataFrame([(i, f"{i} first\n{i} second", i) for i in range(3000)], "doc_id long, text string, text_key long")
+    places = lines._lines(docs).where("doc_id % 300 = 0 and no = 1").select("place")
+    got = {(x.place.doc_id, x.place.no): x.line for x in lines._texts(docs, places).collect()}
+    assert len(got) < 100 and all(got[i, 1] == f"{i} second" for i in range(0, 3000, 300))
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark, docs):
     text = documents()[2][1] + " " + " ".join(map(str, range(40)))
     odd = spark.createDataFrame([(None, text), (None, text), (1, text), (1, "other"), (2, None)], "doc_id long, text string")
