@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tickwise.llm import decontaminate, encoding, jaccard, lines, passages, token_counts
+from tickwise.llm import decontaminate, encoding, jaccard, lines, passages, sketch, token_counts
 from tickwise.llm.words import NOT_ALPHANUMERIC, words_of, words_of_texts
 from tickwise.llm.jobs import tokenizer_path
 
@@ -230,3 +230,15 @@ def test_texts_read_in_parts_give_the_same_words():
     parts = words_of_texts(texts, NOT_ALPHANUMERIC, lower=True)
     for name in ("data", "start", "end", "first", "hash"):
         assert (getattr(whole, name) == getattr(parts, name)).all(), name
+
+
+def test_repeated_hashes_are_found_in_one_table_and_by_any_merge(spark, monkeypatch):
+    once, twice = np.split(np.random.default_rng(1).integers(0, 1 << 63, 4000).astype(np.uint64), [3000])
+    df = spark.createDataFrame([(int(h),) for h in [*twice, *once, *twice]], "h long").repartition(7)
+    found = []
+    for merged in (256, 2):
+        monkeypatch.setattr(sketch, "MERGED", merged)
+        repeats = sketch.repeated_hashes(df, lambda batch: batch["h"].to_numpy().view(np.uint64), 5000, rows=1)
+        assert len(repeats.rows) == 1 and repeats(twice).all() and repeats(once).mean() < 0.05
+        found.append(repeats.rows[0])
+    assert (found[0] == found[1]).all()
